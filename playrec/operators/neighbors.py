@@ -91,8 +91,8 @@ def _block_top_k(k: int):
             return _empty_hits()
         q_ids = queries["player_id"].to_numpy(dtype=np.int64)
         c_ids = corpus["neighbor_id"].to_numpy(dtype=np.int64)
-        qi, ci, dist, rank = local_top_k(q_ids, _matrix(queries["embedding"]), c_ids,
-                                         _matrix(corpus["embedding"]), k)
+        qi, ci, dist, rank = local_top_k(q_ids, _matrix(queries["q_vec"]), c_ids,
+                                         _matrix(corpus["c_vec"]), k)
         return pd.DataFrame({"player_id": q_ids[qi], "neighbor_id": c_ids[ci],
                              "distance": dist, "rank": rank})
     return run
@@ -110,12 +110,12 @@ def knn_exact(queries: DataFrame, corpus: DataFrame, k: int = 10,
     n_c = corpus.count()
     q_blocks = max(1, math.ceil(n_q / block_rows))
     c_blocks = max(1, math.ceil(n_c / block_rows))
-    q = (queries.select("player_id", "embedding")
+    q = (queries.select("player_id", F.col("embedding").alias("q_vec"))
          .withColumn("qb", F.pmod(F.xxhash64("player_id"), F.lit(q_blocks)))
-         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1))).cast("long")))
-    c = (corpus.select(F.col("player_id").alias("neighbor_id"), "embedding")
+         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)).cast("array<bigint>"))))
+    c = (corpus.select(F.col("player_id").alias("neighbor_id"), F.col("embedding").alias("c_vec"))
          .withColumn("cb", F.pmod(F.xxhash64("neighbor_id"), F.lit(c_blocks)))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).cast("long")))
+         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<bigint>"))))
     local = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
              .applyInPandas(_block_top_k(k), KNN_SCHEMA))
     if c_blocks > 1:

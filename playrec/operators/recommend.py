@@ -28,7 +28,10 @@ from playrec.operators.indexing import index_by
 from playrec.operators.neighbors import knn_exact
 
 MODES = ("corrected", "as_written")
-EMPTY_GAMES = F.array().cast("array<bigint>")
+
+
+def _no_games():
+    return F.array().cast("array<bigint>")
 
 
 def check_mode(mode: str) -> str:
@@ -82,7 +85,7 @@ def _with_lists(neighbors: DataFrame, lists: DataFrame, neighbor_col: str) -> Da
     theirs = lists.select(F.col("player_id").alias(neighbor_col),
                           F.col("games").alias("neighbor_games"))
     return (neighbors.join(own, "player_id", "left")
-            .withColumn("own_games", F.coalesce("own_games", EMPTY_GAMES))
+            .withColumn("own_games", F.coalesce("own_games", _no_games()))
             .join(theirs, neighbor_col))
 
 
@@ -113,7 +116,7 @@ def neighbor_candidates_as_written(neighbors: DataFrame, lists: DataFrame,
     unplayed = F.array_sort(F.array_except("neighbor_games", "own_games"))
     return with_lists.select(
         "player_id", "rank", "resolved_player_id", "corpus_position",
-        F.when(overlap, unplayed).otherwise(EMPTY_GAMES).alias("candidates"))
+        F.when(overlap, unplayed).otherwise(_no_games()).alias("candidates"))
 
 
 def accumulate_candidates(candidates: DataFrame, min_games: int = 4,
