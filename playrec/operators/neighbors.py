@@ -108,14 +108,22 @@ def knn_exact(queries: DataFrame, corpus: DataFrame, k: int = 10,
     """
     n_q = queries.count()
     n_c = corpus.count()
-    q_blocks = max(1, math.ceil(n_q / block_rows))
     c_blocks = max(1, math.ceil(n_c / block_rows))
+    # Enough block pairs to keep every core busy; extra query blocks only
+    # replicate the corpus a few more times.
+    min_pairs = 2 * queries.sparkSession.sparkContext.defaultParallelism
+    q_blocks = max(1, math.ceil(n_q / block_rows), math.ceil(min_pairs / c_blocks))
+    n_pairs = q_blocks * c_blocks
     q = (queries.select("player_id", F.col("embedding").alias("q_vec"))
          .withColumn("qb", F.pmod(F.xxhash64("player_id"), F.lit(q_blocks)))
          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(c_blocks - 1)).cast("array<bigint>"))))
     c = (corpus.select(F.col("player_id").alias("neighbor_id"), F.col("embedding").alias("c_vec"))
          .withColumn("cb", F.pmod(F.xxhash64("neighbor_id"), F.lit(c_blocks)))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<bigint>"))))
+    # An explicit repartition on the block pair fixes one task per pair; adaptive
+    # execution would otherwise merge these small shuffles into a few busy tasks.
+    q = q.repartition(n_pairs, "qb", "cb")
+    c = c.repartition(n_pairs, "qb", "cb")
     local = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
              .applyInPandas(_block_top_k(k), KNN_SCHEMA))
     if c_blocks > 1:
