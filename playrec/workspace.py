@@ -25,3 +25,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A folder below ``<checkpoint dir>/playrec`` for the named job and table."""
     return posixpath.join(checkpoint_root(spark), "playrec", *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def is_complete(spark: SparkSession, table_path: str) -> bool:
+    """A table is complete once Spark has committed it (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, posixpath.join(table_path, "_SUCCESS"))
