@@ -1,0 +1,120 @@
+"""A table kept current by merging batches of new rows into it.
+
+Layout below the table folder:
+
+* ``deltas/batch=<id>``: the summary of one batch of new rows, replaced as a whole
+  when the same batch is written again;
+* ``base/v=<n>`` and ``base_meta/v=<n>``: a compacted version and the batch ids it
+  already includes; a version counts only once its meta row is committed.
+
+Reading folds the latest committed base with the committed deltas it does not yet
+include. Because a batch is identified by its id, a batch written twice (a retry
+after a failure anywhere midway) is still counted once.
+"""
+
+from __future__ import annotations
+
+import posixpath
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playrec.operators.rollups import Rollup
+from playrec.workspace import is_complete, path_exists
+
+_SAFE = re.compile(r"[^A-Za-z0-9_.-]")
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+class MergedTable:
+    def __init__(self, spark: SparkSession, path: str, rollup: Rollup, schema):
+        self.spark = spark
+        self.path = path
+        self.rollup = rollup
+        self.schema = schema
+
+    @staticmethod
+    def batch_folder(batch_id: str) -> str:
+        return "batch=" + _SAFE.sub("_", batch_id)
+
+    def _delta_path(self, batch_id: str) -> str:
+        return posixpath.join(self.path, "deltas", self.batch_folder(batch_id))
+
+    def _shape(self, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                           for f in self.schema.fields])
+
+    def _latest_base(self) -> tuple[int, set[str]]:
+        versions = []
+        for name in _list_dirs(self.spark, posixpath.join(self.path, "base_meta")):
+            if name.startswith("v=") and is_complete(
+                    self.spark, posixpath.join(self.path, "base_meta", name)):
+                versions.append(int(name[2:]))
+        if not versions:
+            return 0, set()
+        v = max(versions)
+        meta = self.spark.read.parquet(posixpath.join(self.path, "base_meta", f"v={v}")).first()
+        return v, set(meta["batches"])
+
+    def _committed_deltas(self) -> list[str]:
+        root = posixpath.join(self.path, "deltas")
+        return [name for name in _list_dirs(self.spark, root)
+                if is_complete(self.spark, posixpath.join(root, name))]
+
+    def append(self, rows: DataFrame, batch_id: str, summarized: bool = False) -> None:
+        """Summarise ``rows`` (new plays) and record them as batch ``batch_id``."""
+        summary = rows if summarized else self.rollup.summarize(rows)
+        self._shape(summary).write.mode("overwrite").parquet(self._delta_path(batch_id))
+
+    def _pending(self) -> tuple[int, set[str], list[str]]:
+        version, included = self._latest_base()
+        pending = [d for d in self._committed_deltas() if d not in included]
+        return version, included, pending
+
+    def _folded(self, version: int, pending: list[str]) -> DataFrame:
+        parts = [posixpath.join(self.path, "deltas", d) for d in pending]
+        if version:
+            parts.append(posixpath.join(self.path, "base", f"v={version}"))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        union = self.spark.read.schema(self.schema).parquet(*parts)
+        return self._shape(self.rollup.fold(union))
+
+    def read(self) -> DataFrame:
+        """The table as of every committed batch."""
+        version, _, pending = self._pending()
+        if version and not pending:
+            return self.spark.read.schema(self.schema).parquet(
+                posixpath.join(self.path, "base", f"v={version}"))
+        return self._folded(version, pending)
+
+    def compact(self) -> DataFrame:
+        """Fold pending batches into a new base version and return the table."""
+        version, included, pending = self._pending()
+        if pending:
+            nxt = version + 1
+            self._folded(version, pending).write.mode("overwrite").parquet(
+                posixpath.join(self.path, "base", f"v={nxt}"))
+            batches = sorted(included | set(pending))
+            self.spark.createDataFrame([(nxt, batches)], "version int, batches array<string>") \
+                .write.mode("overwrite").parquet(posixpath.join(self.path, "base_meta", f"v={nxt}"))
+        return self.read()
+
+    def includes(self, batch_id: str) -> bool:
+        version, included, pending = self._pending()
+        return self.batch_folder(batch_id) in included or self.batch_folder(batch_id) in pending
+
+    def merge(self, rows: DataFrame, batch_id: str) -> DataFrame:
+        """Upsert: merge a batch of new rows by key, once, and compact."""
+        if not self.includes(batch_id):
+            self.append(rows, batch_id)
+        return self.compact()
