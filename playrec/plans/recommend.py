@@ -249,3 +249,25 @@ def recommend_games_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     result = rec.recommend_games(vectors, lists, K, MIN_GAMES, mode="as_written")
     save_recommendations(result, path, key="key")
     return load_recommendations(spark, path, key="key")
+
+
+def _approximate_neighbors(spark: SparkSession, data_dir: str):
+    from playrec.operators.approximate import knn_ivf
+    vectors, lists = _inputs(spark, data_dir)
+    corpus = rec.neighbor_corpus(vectors, lists)
+    knn, settings = knn_ivf(rec.valid_vectors(vectors), corpus, K)
+    return knn, lists, settings
+
+
+def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top-10 neighbours, calibrated to find 95% of the exact ones."""
+    knn, _, settings = _approximate_neighbors(spark, data_dir)
+    print(f"approximate neighbours: {settings}")
+    return knn
+
+
+def recommend_games_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendation rule over approximate neighbours."""
+    knn, lists, _ = _approximate_neighbors(spark, data_dir)
+    cands = rec.neighbor_candidates(rec.select_neighbors(knn, "corrected", K), lists)
+    return rec.accumulate_candidates(cands, MIN_GAMES).select("player_id", "games")
