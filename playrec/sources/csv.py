@@ -42,10 +42,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+# An unquoted empty field reads as this marker and then as NULL, while a quoted
+# empty field ("") reads as empty text; the marker itself never occurs in data.
+_UNQUOTED_EMPTY = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV written by :func:`write_csv` with a declared schema."""
+    """Read headed CSV written by :func:`write_csv` with a declared schema.
+
+    An empty field is NULL and ``""`` is empty text, so the two stay apart.
+    """
     return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-            .csv(path))
+            .option("nullValue", _UNQUOTED_EMPTY).csv(path))
 
 
 def write_game_lists_csv(lists: DataFrame, path: str) -> None:
