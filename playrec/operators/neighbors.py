@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Vectors per block on each side of a block pair.
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 16384
 # Queries whose distances are held in memory at once inside a task.
-QUERY_CHUNK = 512
+QUERY_CHUNK = 256
 
 KNN_SCHEMA = T.StructType([
     T.StructField("player_id", T.LongType()),
