@@ -8,7 +8,7 @@ from playrec.operators import extract as ops
 from playrec.sources import schemas
 from playrec.sources.store import read_stored, write_table
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import work_path
+from playrec.workspace import job_path
 
 # Games with some dim_game row whose provider's label contains 1st, any case.
 FIRST_PARTY_GAMES_CTE = """
@@ -18,13 +18,14 @@ fp_games AS (
   WHERE lower(p.party) LIKE '%1st%')"""
 
 
-def dataset_path(spark: SparkSession, name: str) -> str:
+def dataset_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder of an extracted dataset (game2party, player_features, ...)."""
-    return work_path(spark, "datasets", name)
+    return job_path(spark, data_dir, "datasets", name)
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str, schema) -> DataFrame:
-    path = dataset_path(spark, name)
+def _written(spark: SparkSession, data_dir: str, df: DataFrame, name: str,
+             schema) -> DataFrame:
+    path = dataset_path(spark, data_dir, name)
     write_table(df, path, schema)
     return read_stored(spark, path, schema)
 
@@ -97,7 +98,7 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays lost by the star join, written to a quarantine table and read back."""
     w = Warehouse(spark, data_dir)
     rows = ops.unmatched_plays(w.fact_play, w.dim_game, w.dim_provider)
-    path = work_path(spark, "quarantine", "unmatched_plays")
+    path = job_path(spark, data_dir, "quarantine", "unmatched_plays")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -128,7 +129,7 @@ FROM (SELECT DISTINCT f.player_id, f.game_id, p.party
 def player_game_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game2party dataset, written and read back."""
     w = Warehouse(spark, data_dir)
-    return _written(spark, ops.player_game_party(w.fact_play, w.dim_game, w.dim_provider),
+    return _written(spark, data_dir, ops.player_game_party(w.fact_play, w.dim_game, w.dim_provider),
                     "game2party", schemas.GAME_PARTY)
 
 
@@ -153,7 +154,7 @@ FROM fact_play GROUP BY player_id
 
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player_features dataset, written and read back."""
-    return _written(spark, ops.player_features(Warehouse(spark, data_dir).fact_play),
+    return _written(spark, data_dir, ops.player_features(Warehouse(spark, data_dir).fact_play),
                     "player_features", schemas.PLAYER_FEATURES)
 
 
@@ -167,7 +168,7 @@ HAVING player_id IS NOT NULL AND game_id IS NOT NULL
 
 def daily_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player_likes dataset, written and read back."""
-    return _written(spark, ops.daily_play_counts(Warehouse(spark, data_dir).fact_play),
+    return _written(spark, data_dir, ops.daily_play_counts(Warehouse(spark, data_dir).fact_play),
                     "player_likes", schemas.DAILY_PLAY_COUNTS)
 
 
@@ -234,7 +235,7 @@ GROUP BY f.player_id
 def player_game_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player_played dataset, written and read back."""
     w = Warehouse(spark, data_dir)
-    return _written(spark, ops.player_game_lists(w.fact_play, w.dim_game, w.dim_provider),
+    return _written(spark, data_dir, ops.player_game_lists(w.fact_play, w.dim_game, w.dim_provider),
                     "player_played", schemas.GAME_LISTS)
 
 

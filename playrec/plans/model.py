@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from playrec.operators.recommend import valid_vectors
 from playrec.operators.training import TrainConfig, Trainer
 from playrec.sources.store import load_embeddings, save_embeddings
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import work_path
+from playrec.workspace import job_path
 
 BATCH_SIZE = 10_000
 
@@ -154,8 +152,7 @@ def evaluate_fixed_model(spark: SparkSession, data_dir: str,
 
 
 def _trainer(spark: SparkSession, data_dir: str, name: str, cfg: TrainConfig) -> Trainer:
-    source = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return Trainer(spark, work_path(spark, "training", name, source, cfg.fingerprint()), cfg)
+    return Trainer(spark, job_path(spark, data_dir, "training", name, cfg.fingerprint()), cfg)
 
 
 def _losses(spark: SparkSession, epochs: list[dict]) -> DataFrame:
@@ -186,6 +183,6 @@ def embed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     done = trainer.run(_examples(spark, data_dir))
     for e in done:
         print(f"epoch {e['epoch']} train loss {e['train_loss']:.6f}")
-    path = work_path(spark, "player_vectors")
+    path = job_path(spark, data_dir, "player_vectors")
     save_embeddings(trainer.vectors(), path)
     return load_embeddings(spark, path)

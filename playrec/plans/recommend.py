@@ -11,7 +11,7 @@ from playrec.operators.indexing import index_by
 from playrec.plans.extract import FIRST_PARTY_GAMES_CTE, player_game_lists
 from playrec.sources.store import save_recommendations, load_recommendations
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import work_path
+from playrec.workspace import job_path
 
 K = 10
 MIN_GAMES = 4
@@ -112,7 +112,7 @@ def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("embedding").isNotNull(), F.size("embedding")).cast("int").alias("n_values"),
         rejection_reason(F.col("embedding")).alias("reason"))
         .filter(F.col("reason").isNotNull()))
-    path = work_path(spark, "quarantine", "invalid_vectors")
+    path = job_path(spark, data_dir, "quarantine", "invalid_vectors")
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.schema(rejected.schema).parquet(path)
 
@@ -231,7 +231,7 @@ SELECT player_id, games FROM acc WHERE len(games) >= 4
 def recommend_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations keyed by player id, written to the recommendations table."""
     vectors, lists = _inputs(spark, data_dir)
-    path = work_path(spark, "recommendations", "corrected")
+    path = job_path(spark, data_dir, "recommendations", "corrected")
     save_recommendations(rec.recommend_games(vectors, lists, K, MIN_GAMES), path)
     return load_recommendations(spark, path)
 
@@ -245,7 +245,7 @@ FROM acc_w WHERE len(games) >= 4 GROUP BY key
 def recommend_games_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations as the original rule keys them, by corpus position."""
     vectors, lists = _inputs(spark, data_dir)
-    path = work_path(spark, "recommendations", "as_written")
+    path = job_path(spark, data_dir, "recommendations", "as_written")
     result = rec.recommend_games(vectors, lists, K, MIN_GAMES, mode="as_written")
     save_recommendations(result, path, key="key")
     return load_recommendations(spark, path, key="key")

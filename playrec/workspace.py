@@ -6,6 +6,7 @@ every table written here survives the loss of an executor and cuts lineage.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -38,3 +39,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """A table is complete once Spark has committed it (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, posixpath.join(table_path, "_SUCCESS"))
+
+
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A job's folder for one input folder: runs over different inputs never share tables."""
+    source = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    return work_path(spark, "runs", source, *parts)
