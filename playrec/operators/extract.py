@@ -196,3 +196,24 @@ def example_players(fact: DataFrame) -> DataFrame:
     """Distinct non-null player ids: the players the model embeds."""
     return fact.filter(F.col("player_id").isNotNull()).select("player_id").distinct()
 
+
+
+def late_load_profile(fact: DataFrame, late_days: int = 2) -> DataFrame:
+    """Per load day (UTC): plays loaded, plays loaded ``late_days`` or more days after their
+    play day, the late plays' revenue, and the greatest delay in days.
+
+    The load day comes from the instant itself, not the session time zone; a play with
+    no play day is never late.
+    """
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400))
+                                     .cast("int"))
+    play_day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    delay = F.datediff(load_day, play_day)
+    late = delay >= F.lit(late_days)
+    return (fact.select(load_day.alias("load_date"), delay.alias("_delay"), late.alias("_late"),
+                        "ggr")
+            .groupBy("load_date")
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count(F.when(F.col("_late"), F.lit(1))).alias("late_plays"),
+                 F.sum(F.when(F.col("_late"), F.col("ggr"))).alias("late_ggr"),
+                 F.max("_delay").alias("max_days_late")))

@@ -162,3 +162,15 @@ def recommend_games(vectors: DataFrame, lists: DataFrame, k: int = 10, min_games
                                            positions)
     acc = accumulate_candidates(cands, min_games, extra=("corpus_position",))
     return key_recommendations_as_written(acc)
+
+
+def recommendation_coverage(recommendations: DataFrame, first_party_games: DataFrame) -> DataFrame:
+    """Per first-party game somebody played: how many players it is recommended to and how
+    often it appears in all lists (repeats count); 0 for games never recommended."""
+    shown = (recommendations.select("player_id", F.explode("games").alias("game_id"))
+             .groupBy("game_id")
+             .agg(F.countDistinct("player_id").alias("players"),
+                  F.count(F.lit(1)).alias("appearances")))
+    return (first_party_games.select("game_id").join(shown, "game_id", "left")
+            .select("game_id", F.coalesce("players", F.lit(0)).alias("players"),
+                    F.coalesce("appearances", F.lit(0)).alias("appearances")))

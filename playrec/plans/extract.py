@@ -257,3 +257,20 @@ ORDER BY player_id
 
 def active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.active_players(Warehouse(spark, data_dir).fact_play)
+
+
+LATE_LOAD_PROFILE_SQL = """
+SELECT loaded_at::DATE AS load_date, count(*) AS plays,
+       count(CASE WHEN date_diff('day', strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE,
+                                 loaded_at::DATE) >= 2 THEN 1 END) AS late_plays,
+       sum(CASE WHEN date_diff('day', strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE,
+                               loaded_at::DATE) >= 2 THEN ggr END) AS late_ggr,
+       CAST(max(date_diff('day', strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE,
+                          loaded_at::DATE)) AS INTEGER) AS max_days_late
+FROM fact_play GROUP BY loaded_at::DATE
+"""
+
+
+def late_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much arrives late, per load day: sizes the window upserts and streams must merge."""
+    return ops.late_load_profile(Warehouse(spark, data_dir).fact_play)

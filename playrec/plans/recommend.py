@@ -271,3 +271,22 @@ def recommend_games_approximate(spark: SparkSession, data_dir: str) -> DataFrame
     knn, lists, _ = _approximate_neighbors(spark, data_dir)
     cands = rec.neighbor_candidates(rec.select_neighbors(knn, "corrected", K), lists)
     return rec.accumulate_candidates(cands, MIN_GAMES).select("player_id", "games")
+
+
+RECOMMENDATION_COVERAGE_SQL = NEIGHBOR_CTES + """,
+shown AS (
+  SELECT g AS game_id, count(DISTINCT player_id) AS players, count(*) AS appearances
+  FROM (SELECT player_id, unnest(games) AS g FROM acc WHERE len(games) >= 4)
+  GROUP BY g),
+played AS (SELECT DISTINCT f.game_id FROM fact_play f JOIN fp_games USING (game_id))
+SELECT p.game_id, coalesce(s.players, 0) AS players, coalesce(s.appearances, 0) AS appearances
+FROM played p LEFT JOIN shown s USING (game_id)
+"""
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which first-party games the recommendations surface, and to how many players."""
+    from playrec.operators.extract import first_party_games
+    w = Warehouse(spark, data_dir)
+    played = first_party_games(w.fact_play, w.dim_game, w.dim_provider)
+    return rec.recommendation_coverage(recommend_games(spark, data_dir), played)

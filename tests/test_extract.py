@@ -21,6 +21,7 @@ CASES = [
     ("first_party_plays", plans.first_party_plays, plans.FIRST_PARTY_PLAYS_SQL),
     ("player_game_lists", plans.player_game_lists, plans.PLAYER_GAME_LISTS_SQL),
     ("player_count", plans.player_count, plans.PLAYER_COUNT_SQL),
+    ("late_load_profile", plans.late_load_profile, plans.LATE_LOAD_PROFILE_SQL),
 ]
 
 

@@ -20,6 +20,8 @@ CASES = [
     ("recommend_games", plans.recommend_games, plans.RECOMMEND_GAMES_SQL),
     ("recommend_games_as_written", plans.recommend_games_as_written,
      plans.RECOMMEND_GAMES_AS_WRITTEN_SQL),
+    ("recommendation_coverage", plans.recommendation_coverage,
+     plans.RECOMMENDATION_COVERAGE_SQL),
 ]
 
 
