@@ -74,14 +74,10 @@ def _probes(centers: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
             # Cells needed to hold k vectors, and never fewer than n_probe.
             need = np.maximum(n_probe, (held < k).sum(axis=1) + 1)
             need = np.minimum(need, len(centers))
-            rows, cells = [], []
-            for i, n in enumerate(need):
-                rows.extend([i] * int(n))
-                cells.extend(order[i, :n].tolist())
-            rows = np.asarray(rows)
+            take = np.arange(len(centers))[None, :] < need[:, None]
+            rows = np.nonzero(take)[0]
             yield pd.DataFrame({"player_id": pdf["player_id"].to_numpy()[rows].astype("int64"),
-                                "embedding": [pdf["embedding"].iloc[r] for r in rows],
-                                "cell": np.asarray(cells, dtype="int64")})
+                                "cell": order[take].astype("int64")})
     return run
 
 
@@ -125,8 +121,11 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: f
     n_cells = n_cells or max(1, min(4096, int(round(math.sqrt(max(n_corpus, 1))))))
     n_cells = min(n_cells, max(n_corpus, 1))
     centers = _centroids(corpus, n_cells, seed, n_corpus)
-    corpus_cells = corpus.select("player_id", "embedding").mapInPandas(
-        _nearest_cell(centers), "player_id bigint, cell bigint")
+    corpus_vectors = corpus.select("player_id", "embedding")
+    if corpus_vectors.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        corpus_vectors = corpus_vectors.repartition(spark.sparkContext.defaultParallelism)
+    corpus_cells = corpus_vectors.mapInPandas(_nearest_cell(centers),
+                                              "player_id bigint, cell bigint")
     corpus_cells = _written(corpus_cells.join(corpus.select("player_id", "embedding"),
                                               "player_id"), run, "corpus_cells")
     sizes = {r["cell"]: r["count"] for r in corpus_cells.groupBy("cell").count().collect()}
@@ -136,10 +135,12 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: f
     exact = knn_exact(sample, corpus, k)
     n_probe = _calibrate(sample, corpus_cells, exact, centers, target_recall)
 
-    probes = queries.select("player_id", "embedding").mapInPandas(
-        _probes(centers, size_arr, n_probe, k), "player_id bigint, embedding array<float>, "
-                                                 "cell bigint")
-    probes = _written(probes, run, "probes")
+    parallelism = spark.sparkContext.defaultParallelism
+    spread = queries.select("player_id", "embedding")
+    if spread.rdd.getNumPartitions() < parallelism:
+        spread = spread.repartition(parallelism)
+    probes = _written(spread.mapInPandas(_probes(centers, size_arr, n_probe, k),
+                                         "player_id bigint, cell bigint"), run, "probes")
     probe_counts = {r["cell"]: r["count"] for r in probes.groupBy("cell").count().collect()}
     c_split = _splits(sizes, block_rows)
     q_split = _splits(probe_counts, block_rows)
@@ -147,7 +148,7 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: f
         [(int(c), c_split.get(c, 1), q_split.get(c, 1)) for c in range(len(centers))],
         "cell bigint, n_sub int, n_qsplit int")
     plan = F.broadcast(plan)
-    q = (probes.join(plan, "cell")
+    q = (probes.join(plan, "cell").join(queries.select("player_id", "embedding"), "player_id")
          .withColumn("qsplit", F.pmod(F.xxhash64("player_id"), F.col("n_qsplit")))
          .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("n_sub") - 1)
                                       .cast("array<bigint>")))
