@@ -146,9 +146,10 @@ SELECT avg(batch_loss) AS loss, count(*) AS n_batches FROM per_batch
 def evaluate_fixed_model(spark: SparkSession, data_dir: str,
                          batch_size: int = BATCH_SIZE) -> DataFrame:
     """Evaluation-mode loss of the fixed model: no parameter changes."""
-    scores = score_ggr(spark, data_dir)
-    labelled = scores.join(_examples(spark, data_dir).select("player_id", "label"), "player_id")
-    return mdl.batch_mean_loss(batches_of(labelled, batch_size))
+    model = _fixed_model()
+    vectors = valid_vectors(Warehouse(spark, data_dir).player_vectors)
+    return mdl.evaluate_model(_examples(spark, data_dir), vectors, model.constant(0.01, 0.0),
+                              batch_size, model)
 
 
 def _trainer(spark: SparkSession, data_dir: str, name: str, cfg: TrainConfig) -> Trainer:
