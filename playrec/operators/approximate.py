@@ -30,15 +30,19 @@ from pyspark.sql import functions as F
 from playrec.operators.neighbors import BLOCK_ROWS, KNN_SCHEMA, knn_exact, local_top_k
 from playrec.workspace import work_path
 
-# Vectors used to fit the cell centroids; every corpus vector is still assigned.
+# Vectors used to fit the cell centroids (at least this many, and TRAIN_PER_CELL per
+# cell); every corpus vector is still assigned to its nearest cell.
 TRAIN_ROWS = 200_000
+TRAIN_PER_CELL = 64
+MAX_CELLS = 16_384
 SAMPLE_QUERIES = 256
 
 
 def _centroids(corpus: DataFrame, n_cells: int, seed: int, n_corpus: int) -> np.ndarray:
     train = corpus
-    if n_corpus > TRAIN_ROWS:
-        train = corpus.orderBy(F.xxhash64("player_id", F.lit(seed))).limit(TRAIN_ROWS)
+    train_rows = max(TRAIN_ROWS, TRAIN_PER_CELL * n_cells)
+    if n_corpus > train_rows:
+        train = corpus.orderBy(F.xxhash64("player_id", F.lit(seed))).limit(train_rows)
     features = train.select(array_to_vector("embedding").alias("features"))
     model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="features").fit(features)
     return np.asarray(model.clusterCenters(), dtype=np.float64)
@@ -47,19 +51,29 @@ def _centroids(corpus: DataFrame, n_cells: int, seed: int, n_corpus: int) -> np.
 def _nearest_cell(centers: np.ndarray):
     def run(batches):
         for pdf in batches:
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]]) \
-                if len(pdf) else np.zeros((0, centers.shape[1]))
-            d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2) if len(x) else \
-                np.zeros((0, len(centers)))
+            if len(pdf) == 0:
+                continue
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
+            cells = np.concatenate([_cell_order(chunk, centers, first_only=True)
+                                    for chunk in _chunks(x, len(centers))])
             yield pd.DataFrame({"player_id": pdf["player_id"].astype("int64"),
-                                "cell": d.argmin(axis=1).astype("int64") if len(x) else
-                                np.zeros(0, dtype="int64")})
+                                "cell": cells.astype("int64")})
     return run
 
 
-def _cell_order(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def _chunks(x: np.ndarray, n_cells: int):
+    """Row chunks whose distance matrix to ``n_cells`` centroids stays near 32 MB."""
+    rows = max(1, (4 << 20) // max(n_cells, 1))
+    for start in range(0, len(x), rows):
+        yield x[start:start + rows]
+
+
+def _cell_order(x: np.ndarray, centers: np.ndarray, first_only: bool = False) -> np.ndarray:
+    """Cells ordered by distance from each row of ``x`` (or only the nearest one)."""
     c_sq = (centers ** 2).sum(axis=1)
     d = (x ** 2).sum(axis=1)[:, None] + c_sq[None, :] - 2.0 * x @ centers.T
+    if first_only:
+        return d.argmin(axis=1)
     return np.argsort(d, axis=1, kind="stable")
 
 
@@ -69,15 +83,19 @@ def _probes(centers: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
             if len(pdf) == 0:
                 continue
             x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
-            order = _cell_order(x, centers)
-            held = np.cumsum(sizes[order], axis=1)
-            # Cells needed to hold k vectors, and never fewer than n_probe.
-            need = np.maximum(n_probe, (held < k).sum(axis=1) + 1)
-            need = np.minimum(need, len(centers))
-            take = np.arange(len(centers))[None, :] < need[:, None]
-            rows = np.nonzero(take)[0]
-            yield pd.DataFrame({"player_id": pdf["player_id"].to_numpy()[rows].astype("int64"),
-                                "cell": order[take].astype("int64")})
+            ids = pdf["player_id"].to_numpy().astype("int64")
+            at = 0
+            for chunk in _chunks(x, len(centers)):
+                order = _cell_order(chunk, centers)
+                held = np.cumsum(sizes[order], axis=1)
+                # Cells needed to hold k vectors, and never fewer than n_probe.
+                need = np.maximum(n_probe, (held < k).sum(axis=1) + 1)
+                need = np.minimum(need, len(centers))
+                take = np.arange(len(centers))[None, :] < need[:, None]
+                rows = np.nonzero(take)[0]
+                yield pd.DataFrame({"player_id": ids[at:at + len(chunk)][rows],
+                                    "cell": order[take].astype("int64")})
+                at += len(chunk)
     return run
 
 
@@ -91,9 +109,13 @@ def _calibrate(sample: DataFrame, corpus_cells: DataFrame, exact: DataFrame,
     if not truth:
         return 1
     x = np.stack([np.asarray(r["embedding"], dtype=np.float64) for r in truth])
-    order = _cell_order(x, centers)
     cells = np.asarray([r["cell"] for r in truth])
-    position = np.argmax(order == cells[:, None], axis=1)
+    position, at = [], 0
+    for chunk in _chunks(x, len(centers)):
+        order = _cell_order(chunk, centers)
+        position.append(np.argmax(order == cells[at:at + len(chunk), None], axis=1))
+        at += len(chunk)
+    position = np.concatenate(position)
     for n_probe in range(1, len(centers) + 1):
         if (position < n_probe).mean() >= target_recall:
             return n_probe
@@ -118,7 +140,7 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: f
     spark = queries.sparkSession
     run = work_path(spark, "approximate", uuid.uuid4().hex)
     n_corpus = corpus.count()
-    n_cells = n_cells or max(1, min(4096, int(round(math.sqrt(max(n_corpus, 1))))))
+    n_cells = n_cells or max(1, min(MAX_CELLS, int(round(math.sqrt(max(n_corpus, 1))))))
     n_cells = min(n_cells, max(n_corpus, 1))
     centers = _centroids(corpus, n_cells, seed, n_corpus)
     corpus_vectors = corpus.select("player_id", "embedding")
