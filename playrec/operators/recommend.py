@@ -8,8 +8,8 @@ per player, so it is a window, not a loop.
 
 ``mode="corrected"`` (the default) removes the player by id, lets a neighbour who
 shares no game contribute its whole list, and keys results by player id.
-``mode="as_written"`` keeps four known defects of the original rule, for
-comparison with results produced by it:
+``mode="as_written"`` keeps four known defects of the legacy recommender's
+rule, for comparison with results it produced:
 
 * the first hit is dropped whoever it is;
 * hits are corpus positions but are read as positions in the full player table;

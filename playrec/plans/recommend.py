@@ -243,7 +243,7 @@ FROM acc_w WHERE len(games) >= 4 GROUP BY key
 
 
 def recommend_games_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations as the original rule keys them, by corpus position."""
+    """Recommendations as the legacy rule keys them, by corpus position."""
     vectors, lists = _inputs(spark, data_dir)
     path = job_path(spark, data_dir, "recommendations", "as_written")
     result = rec.recommend_games(vectors, lists, K, MIN_GAMES, mode="as_written")

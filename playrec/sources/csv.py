@@ -1,7 +1,7 @@
-"""Headed CSV datasets, in this library's layout and in the original exporter's.
+"""Headed CSV datasets, in this library's layout and in the legacy export layout.
 
 This library writes CSV with a header and no index column; a NULL is an empty
-field. The original exporter wrote a leading unnamed index column, its own column
+field. The legacy exporter wrote a leading unnamed index column, its own column
 names, game lists as bracketed text, and integers in decimal form (``15.0``) once
 a column had held a missing value. :func:`read_exported_csv` reads that layout
 into the declared schemas.
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from playrec.functions.lists import format_game_list, parse_game_list
 from playrec.sources import schemas
 
-# Column names of the original exporter's CSV files, mapped to this library's names.
+# Column names of the legacy exporter's CSV files, mapped to this library's names.
 EXPORTED_COLUMNS = {
     "player_features": {"Player_DWID": "player_id", "CountryPlayer": "country_count",
                         "GGR": "ggr", "Turnover": "turnover", "RoundCount": "round_count"},
@@ -76,7 +76,7 @@ def _integral(text: F.Column) -> F.Column:
 
 
 def read_exported_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Read one of the original exporter's CSV datasets into its declared schema.
+    """Read one of the legacy exporter's CSV datasets into its declared schema.
 
     The header names the exporter's columns; a leading unnamed index column, if
     present, is skipped. Every field is read as declared text first and then

@@ -64,7 +64,7 @@ def test_vectors_round_trip_bit_for_bit(spark):
 
 
 def test_exported_layout(spark, tmp_path_factory):
-    # Made-up rows in the original exporter's layout: index column, its names, 15.0 forms.
+    # Made-up rows in the legacy export layout: index column, its names, 15.0 forms.
     lines = [",Player_DWID,CountryPlayer,GGR,Turnover,RoundCount",
              "0,1,3,8.0,43.0,15.0",
              "1,2,3,2.5,11.0,7",
