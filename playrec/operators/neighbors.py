@@ -56,8 +56,14 @@ def local_top_k(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarr
     for start in range(0, len(q), QUERY_CHUNK):
         qc = q[start:start + QUERY_CHUNK]
         q_sq = np.einsum("ij,ij->i", qc, qc)
-        approx = q_sq[:, None] + c_sq[None, :] - 2.0 * (qc @ c.T)
-        approx = np.where(np.isnan(approx), np.inf, approx)
+        with np.errstate(invalid="ignore"):
+            approx = qc @ c.T
+            approx *= -2.0
+            approx += q_sq[:, None]
+            approx += c_sq[None, :]
+        if not (np.isfinite(q_sq).all() and np.isfinite(c_sq_max)):
+            # Infinite values (allowed in vectors) can make inf - inf.
+            approx[np.isnan(approx)] = np.inf
         kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
         # Rounding error of the expanded form is far below this margin.
         margin = 1e-9 * (q_sq + c_sq_max) + 1e-12
