@@ -260,14 +260,15 @@ def active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_LOAD_PROFILE_SQL = """
-SELECT loaded_at::DATE AS load_date, count(*) AS plays,
-       count(CASE WHEN date_diff('day', strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE,
-                                 loaded_at::DATE) >= 2 THEN 1 END) AS late_plays,
-       sum(CASE WHEN date_diff('day', strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE,
-                               loaded_at::DATE) >= 2 THEN ggr END) AS late_ggr,
-       CAST(max(date_diff('day', strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE,
-                          loaded_at::DATE)) AS INTEGER) AS max_days_late
-FROM fact_play GROUP BY loaded_at::DATE
+WITH days AS (
+  SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date,
+         strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS play_date, ggr
+  FROM fact_play)
+SELECT load_date, count(*) AS plays,
+       count(CASE WHEN date_diff('day', play_date, load_date) >= 2 THEN 1 END) AS late_plays,
+       sum(CASE WHEN date_diff('day', play_date, load_date) >= 2 THEN ggr END) AS late_ggr,
+       CAST(max(date_diff('day', play_date, load_date)) AS INTEGER) AS max_days_late
+FROM days GROUP BY load_date
 """
 
 
