@@ -27,7 +27,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playrec.operators.neighbors import BLOCK_ROWS, KNN_SCHEMA, knn_exact, local_top_k
+from playrec.operators.neighbors import BLOCK_ROWS, KNN_SCHEMA, block_top_k, knn_exact
 from playrec.workspace import work_path
 
 # Vectors used to fit the cell centroids (at least this many, and TRAIN_PER_CELL per
@@ -187,21 +187,7 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: f
     q = q.repartition(n_groups, *keys)
     c = c.repartition(n_groups, *keys)
 
-    def block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"player_id": pd.Series(dtype="int64"),
-                                 "neighbor_id": pd.Series(dtype="int64"),
-                                 "distance": pd.Series(dtype="float64"),
-                                 "rank": pd.Series(dtype="int32")})
-        q_ids = left["player_id"].to_numpy(dtype=np.int64)
-        c_ids = right["neighbor_id"].to_numpy(dtype=np.int64)
-        qm = np.stack([np.asarray(v, dtype=np.float64) for v in left["q_vec"]])
-        cm = np.stack([np.asarray(v, dtype=np.float64) for v in right["c_vec"]])
-        qi, ci, dist, rank = local_top_k(q_ids, qm, c_ids, cm, k)
-        return pd.DataFrame({"player_id": q_ids[qi], "neighbor_id": c_ids[ci],
-                             "distance": dist, "rank": rank})
-
-    hits = q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInPandas(block, KNN_SCHEMA)
+    hits = q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInPandas(block_top_k(k), KNN_SCHEMA)
     best = Window.partitionBy("player_id").orderBy("distance", "neighbor_id")
     result = (hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
               .select("player_id", F.col("rank").cast("int"), "neighbor_id", "distance"))

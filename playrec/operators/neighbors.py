@@ -91,7 +91,9 @@ def _empty_hits() -> pd.DataFrame:
                          "rank": pd.Series(dtype="int32")})
 
 
-def _block_top_k(k: int):
+def block_top_k(k: int):
+    """``cogroup(...).applyInPandas`` function: queries (player_id, q_vec) against corpus
+    (neighbor_id, c_vec), each query's k best in the block."""
     def run(queries: pd.DataFrame, corpus: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(corpus) == 0:
             return _empty_hits()
@@ -131,7 +133,7 @@ def knn_exact(queries: DataFrame, corpus: DataFrame, k: int = 10,
     q = q.repartition(n_pairs, "qb", "cb")
     c = c.repartition(n_pairs, "qb", "cb")
     local = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
-             .applyInPandas(_block_top_k(k), KNN_SCHEMA))
+             .applyInPandas(block_top_k(k), KNN_SCHEMA))
     if c_blocks > 1:
         best = Window.partitionBy("player_id").orderBy("distance", "neighbor_id")
         local = (local.withColumn("rank", F.row_number().over(best))
