@@ -63,10 +63,21 @@ def positions_as_written(vectors: DataFrame, lists: DataFrame,
                   "corpus_position"))
 
 
+SEARCHES = ("exact", "approximate")
+
+
 def nearest_players(vectors: DataFrame, lists: DataFrame, k: int = 10,
-                    dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Every valid-vector player's k nearest corpus players (rank from 1)."""
-    return knn_exact(valid_vectors(vectors, dim), neighbor_corpus(vectors, lists, dim), k)
+                    dim: int = EMBEDDING_DIM, search: str = "exact") -> DataFrame:
+    """Every valid-vector player's k nearest corpus players (rank from 1); ``search`` is
+    ``exact`` or ``approximate`` (k-means cells, for player counts where exact costs too
+    much)."""
+    queries, corpus = valid_vectors(vectors, dim), neighbor_corpus(vectors, lists, dim)
+    if search == "exact":
+        return knn_exact(queries, corpus, k)
+    if search == "approximate":
+        from playrec.operators.approximate import knn_ivf
+        return knn_ivf(queries, corpus, k)[0]
+    raise ValueError(f"unknown search {search!r}; expected one of {SEARCHES}")
 
 
 def select_neighbors(knn: DataFrame, mode: str = "corrected", k: int = 10) -> DataFrame:
@@ -151,9 +162,10 @@ def key_recommendations_as_written(accumulated: DataFrame) -> DataFrame:
 
 
 def recommend_games(vectors: DataFrame, lists: DataFrame, k: int = 10, min_games: int = 4,
-                    mode: str = "corrected", dim: int = EMBEDDING_DIM) -> DataFrame:
+                    mode: str = "corrected", dim: int = EMBEDDING_DIM,
+                    search: str = "exact") -> DataFrame:
     """The whole rule: corrected gives (player_id, games); as written gives (key, games)."""
-    knn = nearest_players(vectors, lists, k, dim)
+    knn = nearest_players(vectors, lists, k, dim, search)
     if check_mode(mode) == "corrected":
         cands = neighbor_candidates(select_neighbors(knn, "corrected", k), lists)
         return accumulate_candidates(cands, min_games).select("player_id", "games")

@@ -268,9 +268,8 @@ def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_games_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation rule over approximate neighbours."""
-    knn, lists, _ = _approximate_neighbors(spark, data_dir)
-    cands = rec.neighbor_candidates(rec.select_neighbors(knn, "corrected", K), lists)
-    return rec.accumulate_candidates(cands, MIN_GAMES).select("player_id", "games")
+    vectors, lists = _inputs(spark, data_dir)
+    return rec.recommend_games(vectors, lists, K, MIN_GAMES, search="approximate")
 
 
 RECOMMENDATION_COVERAGE_SQL = NEIGHBOR_CTES + """,

@@ -122,3 +122,19 @@ def test_approximate_search_finds_most_exact_neighbours(spark):
     assert len(approx) == len(exact)
     assert len({(r[0], r[2]) for r in approx} & exact) / len(exact) >= 0.9
     assert 1 <= settings["n_probe"] <= settings["n_cells"]
+
+
+def test_unknown_search(case):
+    vectors, lists = case
+    with pytest.raises(ValueError):
+        rec.recommend_games(vectors, lists, dim=2, search="guess")
+
+
+def test_approximate_search_on_the_traced_case(case):
+    vectors, lists = case
+    exact = {r["player_id"]: list(r["games"])
+             for r in rec.recommend_games(vectors, lists, 10, 4, dim=2).collect()}
+    approx = {r["player_id"]: list(r["games"])
+              for r in rec.recommend_games(vectors, lists, 10, 4, dim=2,
+                                           search="approximate").collect()}
+    assert approx == exact
