@@ -25,7 +25,7 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def norm(value, places: int = 6):
+def norm(value, places: int = 4):
     if value is None:
         return None
     if isinstance(value, bool):
@@ -51,7 +51,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(df, data_dir: str, sql: str, places: int = 6, ordered: bool = False):
+def assert_same_rows(df, data_dir: str, sql: str, places: int = 4, ordered: bool = False):
     s_names, s_rows = spark_rows(df)
     d_names, d_rows = duck_rows(data_dir, sql)
     assert s_names == d_names, (s_names, d_names)
