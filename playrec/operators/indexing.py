@@ -35,12 +35,17 @@ def index_by(df: DataFrame, key: str = "player_id", position: str = "position",
     """Number the rows 0, 1, 2, ... by ascending ``key`` (distinct, non-null), no gaps."""
     n = df.count()
     n_ranges = max(1, math.ceil(n / range_rows))
+    within = Window.partitionBy("_range").orderBy(key)
+    if n_ranges == 1:
+        # At most range_rows keys: one range, numbered by one task, offset 0.
+        return (df.withColumn("_range", F.lit(0))
+                .withColumn(position, (F.row_number().over(within) - 1).cast("bigint"))
+                .drop("_range"))
     ranged = _range_ids(df, key, n_ranges)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_range",
         (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
-    within = Window.partitionBy("_range").orderBy(key)
     return (ranged.join(F.broadcast(offsets), "_range")
             .withColumn(position, (F.col("_offset") + F.row_number().over(within) - 1)
                         .cast("bigint"))
