@@ -34,6 +34,7 @@ JOBS = {
     "flag_first_party": extract.flag_first_party,
     "first_party_plays": extract.first_party_plays,
     "late_load_profile": extract.late_load_profile,
+    "provider_revenue_share": extract.provider_revenue_share,
     "invalid_vectors": recommend.invalid_vectors,
     "index_players": recommend.index_players,
     "neighbor_corpus": recommend.neighbor_corpus,

@@ -9,7 +9,7 @@ Skewed keys (a hot game, a house test account) only meet partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrec.functions.party import FIRST_PARTY, is_first_party, normalize_party
@@ -217,3 +217,25 @@ def late_load_profile(fact: DataFrame, late_days: int = 2) -> DataFrame:
                  F.count(F.when(F.col("_late"), F.lit(1))).alias("late_plays"),
                  F.sum(F.when(F.col("_late"), F.col("ggr"))).alias("late_ggr"),
                  F.max("_delay").alias("max_days_late")))
+
+
+def provider_revenue_share(fact: DataFrame, games: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per play month (yyyymm) and provider: plays, turnover and revenue through the star
+    join, the provider's canonical party label, and its share of the month's revenue.
+
+    A game listed under two providers counts for both, as in the star join. The share is
+    taken over the grouped rows (one per month and provider), a table far smaller than
+    the plays.
+    """
+    month = F.floor(F.col("date_id") / F.lit(100)).cast("bigint")
+    grouped = (plays_with_provider(fact, games, providers)
+               .filter(F.col("date_id").isNotNull())
+               .groupBy(month.alias("month"), "provider_id", "party")
+               .agg(F.count(F.lit(1)).alias("plays"), F.sum("turnover").alias("turnover"),
+                    F.sum("ggr").alias("ggr")))
+    month_total = Window.partitionBy("month")
+    return grouped.select(
+        "month", "provider_id", normalize_party(F.col("party")).alias("party_normalized"),
+        "plays", "turnover", "ggr",
+        (F.col("ggr").cast("double") / F.sum(F.col("ggr").cast("double")).over(month_total))
+        .alias("ggr_share"))

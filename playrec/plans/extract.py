@@ -275,3 +275,26 @@ FROM days GROUP BY load_date
 def late_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much arrives late, per load day: sizes the window upserts and streams must merge."""
     return ops.late_load_profile(Warehouse(spark, data_dir).fact_play)
+
+
+PROVIDER_REVENUE_SHARE_SQL = """
+WITH grouped AS (
+  SELECT f.date_id // 100 AS month, p.provider_id, p.party, count(*) AS plays,
+         sum(f.turnover) AS turnover, sum(f.ggr) AS ggr
+  FROM fact_play f JOIN dim_game g ON f.game_id = g.game_id
+  JOIN dim_provider p ON g.provider_id = p.provider_id
+  WHERE f.date_id IS NOT NULL
+  GROUP BY f.date_id // 100, p.provider_id, p.party)
+SELECT month, provider_id,
+       CASE WHEN lower(party) LIKE '%1st%' THEN '1st Party'
+            WHEN lower(party) LIKE '%3rd%' THEN '3rd Party' ELSE party END AS party_normalized,
+       plays, turnover, ggr,
+       ggr::DOUBLE / sum(ggr::DOUBLE) OVER (PARTITION BY month) AS ggr_share
+FROM grouped
+"""
+
+
+def provider_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each provider's content plays and earns per month, first party or not."""
+    w = Warehouse(spark, data_dir)
+    return ops.provider_revenue_share(w.fact_play, w.dim_game, w.dim_provider)
