@@ -51,6 +51,7 @@ JOBS = {
     "recommend_games_as_written": recommend.recommend_games_as_written,
     "recommend_games_approximate": recommend.recommend_games_approximate,
     "recommendation_coverage": recommend.recommendation_coverage,
+    "recommendation_holdout_hit_rate": recommend.recommendation_holdout_hit_rate,
     "training_examples": model.training_examples,
     "model_inputs": model.model_inputs,
     "init_embeddings": model.init_embeddings,

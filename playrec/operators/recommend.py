@@ -186,3 +186,30 @@ def recommendation_coverage(recommendations: DataFrame, first_party_games: DataF
     return (first_party_games.select("game_id").join(shown, "game_id", "left")
             .select("game_id", F.coalesce("players", F.lit(0)).alias("players"),
                     F.coalesce("appearances", F.lit(0)).alias("appearances")))
+
+
+def holdout_hit_rate(recommendations: DataFrame, lists_before: DataFrame,
+                     later_pairs: DataFrame) -> DataFrame:
+    """How often recommendations made from earlier plays come true later.
+
+    ``recommendations``: (player_id, games) from the earlier lists; ``later_pairs``:
+    first-party (player_id, game_id) played later. A player is evaluated when they have
+    a recommendation and later play a first-party game not in their earlier list; a hit
+    is such a new game among the recommended ones. One row: recommended_players,
+    evaluated_players, hits, hit_rate.
+    """
+    earlier = lists_before.select("player_id", F.explode("games").alias("game_id"))
+    new_games = (later_pairs.select("player_id", "game_id")
+                 .join(earlier, ["player_id", "game_id"], "left_anti")
+                 .groupBy("player_id").agg(F.collect_set("game_id").alias("new_games")))
+    judged = (recommendations.select("player_id", "games")
+              .join(new_games, "player_id", "left")
+              .select("player_id",
+                      F.col("new_games").isNotNull().alias("_evaluated"),
+                      F.coalesce(F.arrays_overlap("games", "new_games"), F.lit(False))
+                      .alias("_hit")))
+    return judged.agg(
+        F.count(F.lit(1)).alias("recommended_players"),
+        F.count(F.when(F.col("_evaluated"), F.lit(1))).alias("evaluated_players"),
+        F.count(F.when(F.col("_hit"), F.lit(1))).alias("hits"),
+    ).withColumn("hit_rate", F.col("hits") / F.col("evaluated_players"))

@@ -289,3 +289,48 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
     played = first_party_games(w.fact_play, w.dim_game, w.dim_provider)
     return rec.recommendation_coverage(recommend_games(spark, data_dir), played)
+
+
+# Lists from plays loaded before 2022-07-01 UTC feed the rule; later plays judge it.
+_LISTS_BEFORE = NEIGHBOR_CTES.replace(
+    "WHERE f.player_id IS NOT NULL GROUP BY f.player_id),",
+    "WHERE f.player_id IS NOT NULL AND f.loaded_at < TIMESTAMPTZ '2022-07-01 00:00:00+00'\n"
+    "  GROUP BY f.player_id),", 1)
+
+RECOMMENDATION_HOLDOUT_HIT_RATE_SQL = _LISTS_BEFORE + """,
+recs AS (SELECT player_id, games FROM acc WHERE len(games) >= 4),
+later AS (
+  SELECT DISTINCT f.player_id, f.game_id FROM fact_play f JOIN fp_games USING (game_id)
+  WHERE f.player_id IS NOT NULL AND f.loaded_at >= TIMESTAMPTZ '2022-07-01 00:00:00+00'),
+new_games AS (
+  SELECT l.player_id, list(l.game_id) AS new_games FROM later l
+  LEFT JOIN lists b ON b.player_id = l.player_id
+  WHERE b.games IS NULL OR NOT list_contains(b.games, l.game_id)
+  GROUP BY l.player_id),
+judged AS (
+  SELECT r.player_id, n.new_games IS NOT NULL AS evaluated,
+         coalesce(len(list_intersect(r.games, n.new_games)) > 0, false) AS hit
+  FROM recs r LEFT JOIN new_games n USING (player_id))
+SELECT count(*) AS recommended_players,
+       count(CASE WHEN evaluated THEN 1 END) AS evaluated_players,
+       count(CASE WHEN hit THEN 1 END) AS hits,
+       count(CASE WHEN hit THEN 1 END) / count(CASE WHEN evaluated THEN 1 END) AS hit_rate
+FROM judged
+"""
+
+
+def recommendation_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend from the plays loaded before the cutoff, then count players whose later
+    first-party plays include a recommended game they had not played before."""
+    import datetime as dt
+
+    from playrec.operators import extract as ops
+    cutoff = F.lit(dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
+                   .strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
+    w = Warehouse(spark, data_dir)
+    before = w.fact_play.filter(F.col("loaded_at") < cutoff)
+    after = w.fact_play.filter(F.col("loaded_at") >= cutoff)
+    lists_before = ops.player_game_lists(before, w.dim_game, w.dim_provider)
+    later_pairs = ops.first_party_plays(after, w.dim_game, w.dim_provider)
+    recs = rec.recommend_games(w.player_vectors, lists_before, K, MIN_GAMES)
+    return rec.holdout_hit_rate(recs, lists_before, later_pairs)

@@ -22,6 +22,8 @@ CASES = [
      plans.RECOMMEND_GAMES_AS_WRITTEN_SQL),
     ("recommendation_coverage", plans.recommendation_coverage,
      plans.RECOMMENDATION_COVERAGE_SQL),
+    ("recommendation_holdout_hit_rate", plans.recommendation_holdout_hit_rate,
+     plans.RECOMMENDATION_HOLDOUT_HIT_RATE_SQL),
 ]
 
 
