@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrec.functions.vectors import rejection_reason
+from playrec.operators import extract as ops
 from playrec.operators import recommend as rec
+from playrec.operators.approximate import knn_ivf
 from playrec.operators.indexing import index_by
 from playrec.plans.extract import FIRST_PARTY_GAMES_CTE, player_game_lists
 from playrec.sources.store import save_recommendations, load_recommendations
@@ -252,7 +256,6 @@ def recommend_games_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _approximate_neighbors(spark: SparkSession, data_dir: str):
-    from playrec.operators.approximate import knn_ivf
     vectors, lists = _inputs(spark, data_dir)
     corpus = rec.neighbor_corpus(vectors, lists)
     knn, settings = knn_ivf(rec.valid_vectors(vectors), corpus, K)
@@ -285,9 +288,8 @@ FROM played p LEFT JOIN shown s USING (game_id)
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which first-party games the recommendations surface, and to how many players."""
-    from playrec.operators.extract import first_party_games
     w = Warehouse(spark, data_dir)
-    played = first_party_games(w.fact_play, w.dim_game, w.dim_provider)
+    played = ops.first_party_games(w.fact_play, w.dim_game, w.dim_provider)
     return rec.recommendation_coverage(recommend_games(spark, data_dir), played)
 
 
@@ -322,9 +324,6 @@ FROM judged
 def recommendation_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend from the plays loaded before the cutoff, then count players whose later
     first-party plays include a recommended game they had not played before."""
-    import datetime as dt
-
-    from playrec.operators import extract as ops
     cutoff = F.lit(dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
                    .strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
     w = Warehouse(spark, data_dir)
