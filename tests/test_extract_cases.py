@@ -134,3 +134,32 @@ def test_no_first_party_provider(spark):
     providers = builders.providers(spark, [(p, "3rd Party") for p, _ in PROVIDERS])
     assert ops.player_game_party(fact, games, providers).count() == 0
     assert ops.flag_first_party(fact, games, providers).filter("is_first_party = 1").count() == 0
+
+
+def test_late_load_profile(spark):
+    import datetime as dt
+    plays = [
+        (20220101, 1, 10, "GR", 1, 1, 1, dt.datetime(2022, 1, 2, 6, 0)),
+        (20220101, 1, 10, "GR", 1, 2, 1, dt.datetime(2022, 1, 3, 6, 0)),
+        (20211201, 2, 10, "GR", 1, 3, 1, dt.datetime(2022, 1, 3, 23, 59)),
+        (None, 3, 10, "GR", 1, 4, 1, dt.datetime(2022, 1, 3, 1, 0)),
+    ]
+    got = {str(r["load_date"]): (r["plays"], r["late_plays"], r["late_ggr"], r["max_days_late"])
+           for r in ops.late_load_profile(builders.fact(spark, plays)).collect()}
+    assert got["2022-01-02"] == (1, 0, None, 1)
+    assert got["2022-01-03"][:2] == (3, 2)
+    assert float(got["2022-01-03"][2]) == 5.0 and got["2022-01-03"][3] == 33
+
+
+def test_provider_revenue_share(tables):
+    rows = ops.provider_revenue_share(*tables).collect()
+    by_month = {}
+    for r in rows:
+        by_month.setdefault(r["month"], []).append(r)
+    assert set(by_month) == {202201}
+    shares = [r["ggr_share"] for r in by_month[202201]]
+    # Provider 4's only play has no revenue, so its share is NULL.
+    assert shares.count(None) == 1
+    assert abs(sum(x for x in shares if x is not None) - 1.0) < 1e-9
+    labels = {r["provider_id"]: r["party_normalized"] for r in rows}
+    assert labels[1] == "1st Party" and labels[3] == "3rd Party" and labels[5] == "1st Party"

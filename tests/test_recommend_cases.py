@@ -138,3 +138,15 @@ def test_approximate_search_on_the_traced_case(case):
               for r in rec.recommend_games(vectors, lists, 10, 4, dim=2,
                                            search="approximate").collect()}
     assert approx == exact
+
+
+def test_holdout_hit_rate(spark):
+    recs = builders.lists(spark, [(1, [5, 6, 7, 8]), (2, [5, 6, 7, 8]), (3, [9, 10, 11, 12])])
+    before = builders.lists(spark, [(1, [1]), (2, [2]), (3, [3])])
+    later = spark.createDataFrame([(1, 5), (1, 1), (2, 1), (2, 2), (4, 5)],
+                                  "player_id bigint, game_id bigint")
+    row = rec.holdout_hit_rate(recs, before, later).first()
+    # Player 1 plays recommended game 5; player 2's only new game (1) was not recommended;
+    # player 3 plays nothing new; player 4 had no recommendation.
+    assert (row["recommended_players"], row["evaluated_players"], row["hits"]) == (3, 2, 1)
+    assert row["hit_rate"] == 0.5
