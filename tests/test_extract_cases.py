@@ -162,4 +162,4 @@ def test_provider_revenue_share(tables):
     assert shares.count(None) == 1
     assert abs(sum(x for x in shares if x is not None) - 1.0) < 1e-9
     labels = {r["provider_id"]: r["party_normalized"] for r in rows}
-    assert labels[1] == "1st Party" and labels[3] == "3rd Party" and labels[5] == "1st Party"
+    assert labels[1] == "1st Party" and labels[2] == "1st Party" and labels[3] == "3rd Party"
