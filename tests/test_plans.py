@@ -34,3 +34,12 @@ def test_daily_counts_shuffle_the_facts_once(spark, sf001):
     plan = _plan(ops.daily_play_counts(Warehouse(spark, sf001).fact_play))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan
+
+
+def test_neighbour_search_has_no_cross_join(spark):
+    from playrec.operators.neighbors import knn_exact
+    from tests import builders
+    vectors = builders.vectors(spark, [(i, [float(i), 0.0]) for i in range(40)])
+    plan = _plan(knn_exact(vectors, vectors, 5, block_rows=8))
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert "FlatMapCoGroupsInPandas" in plan
