@@ -91,13 +91,32 @@ def select_neighbors(knn: DataFrame, mode: str = "corrected", k: int = 10) -> Da
             .select("player_id", "rank", "neighbor_id", "distance"))
 
 
-def _with_lists(neighbors: DataFrame, lists: DataFrame, neighbor_col: str) -> DataFrame:
+def own_games(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Attach each player's own game list as ``own_games``; ``[]`` for a player with none."""
     own = lists.select("player_id", F.col("games").alias("own_games"))
+    return (pairs.join(own, "player_id", "left")
+            .withColumn("own_games", F.coalesce("own_games", _no_games())))
+
+
+def neighbor_games(pairs: DataFrame, lists: DataFrame,
+                   neighbor_col: str = "neighbor_id") -> DataFrame:
+    """Attach the neighbour's game list as ``neighbor_games``; a neighbour without a list
+    is skipped."""
     theirs = lists.select(F.col("player_id").alias(neighbor_col),
                           F.col("games").alias("neighbor_games"))
-    return (neighbors.join(own, "player_id", "left")
-            .withColumn("own_games", F.coalesce("own_games", _no_games()))
-            .join(theirs, neighbor_col))
+    return pairs.join(theirs, neighbor_col)
+
+
+def resolve_positions(neighbors: DataFrame, positions: DataFrame) -> DataFrame:
+    """Read each hit's corpus position as a position in the full player table: adds
+    ``corpus_position`` and ``resolved_player_id``."""
+    return neighbors.join(
+        positions.select(F.col("corpus_player_id").alias("neighbor_id"), "corpus_position",
+                         "resolved_player_id"), "neighbor_id")
+
+
+def _with_lists(neighbors: DataFrame, lists: DataFrame, neighbor_col: str) -> DataFrame:
+    return neighbor_games(own_games(neighbors, lists), lists, neighbor_col)
 
 
 def shared_games(neighbors: DataFrame, lists: DataFrame) -> DataFrame:
@@ -119,10 +138,8 @@ def neighbor_candidates_as_written(neighbors: DataFrame, lists: DataFrame,
                                    positions: DataFrame) -> DataFrame:
     """Candidates through the position mix-up: each hit is replaced by the full-table
     player with its corpus number; a list sharing no game adds nothing."""
-    resolved = neighbors.join(
-        positions.select(F.col("corpus_player_id").alias("neighbor_id"), "corpus_position",
-                         "resolved_player_id"), "neighbor_id")
-    with_lists = _with_lists(resolved, lists, "resolved_player_id")
+    with_lists = _with_lists(resolve_positions(neighbors, positions), lists,
+                             "resolved_player_id")
     overlap = F.size(F.array_intersect("own_games", "neighbor_games")) > 0
     unplayed = F.array_sort(F.array_except("neighbor_games", "own_games"))
     return with_lists.select(
