@@ -5,8 +5,9 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playrec.llm import chunk_dedup, line_dedup
+from playrec.llm import chunk_dedup, line_dedup, shard_tree, source_mix
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,6 +19,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_dedup.repeated_passages(read(spark, data_dir, "documents"))
 
 
+def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
+    """Every document's shard, its slot in it, and its shard if there were one more."""
+    docs = read(spark, data_dir, "documents")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = docs.select("doc_id", (F.octet_length(text).cast("bigint") + 8).alias("size"),
+                       F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
+    placed = shard_tree.choose_shard(rows, "doc_id", shard_tree.regular_tree(n_shards))
+    grown = shard_tree.choose_shard(placed, "doc_id", shard_tree.regular_tree(n_shards + 1), "grown_shard")
+    return (shard_tree.number_slots(grown, "doc_id", docs.count())
+            .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+
+
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the passages of three or more lines that came before."""
     return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 1.5 times the corpus takes of each document, sources weighing
+    3, 1, 2 in turn and none passed over more than twice."""
+    return source_mix.mix_sources(read(spark, data_dir, "documents"), [3, 1, 2]).select(
+        "doc_id", "size", "source_size", "target", "taken")
