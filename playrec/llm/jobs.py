@@ -7,7 +7,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrec.llm import chunk_dedup, line_dedup, shard_tree, source_mix
+from playrec.llm import (bpe, chunk_dedup, line_dedup, shard_tree, source_mix,
+                         token_files)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -36,6 +37,22 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
 
 
+def token_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's token ids to files and list the documents as read back."""
+    files = token_files.write_token_files(read(spark, data_dir, "documents"))
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and give digests of both."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.decode_texts(bpe.encode_texts(docs)).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes of each document, sources weighing
     3, 1, 2 in turn and none passed over more than twice."""
