@@ -11,7 +11,7 @@ is applied before its others.
 
 Ids agree with the tokenizers library without added special tokens. Defined cases: a null
 text is encoded as an empty one, to no ids; no ids decode to an empty text; all columns of
-the input are kept.
+the input are kept, except that one named like the new column is replaced.
 """
 
 from __future__ import annotations
@@ -156,7 +156,7 @@ def encoder(path: str) -> Callable[[list], list[bytes]]:
 
 def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``docs`` with the column ``ids`` (array of integers) in place of ``text``."""
-    path = tokenizer_file(vocabulary)
+    docs, path = docs.drop("ids"), tokenizer_file(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = encoder(path)
@@ -174,7 +174,7 @@ def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame
     """``encoded`` with the column ``decoded`` after its ``ids``: their tokens with a space
     between, special tokens included, as the vocabulary names no decoder. Ids that it
     doesn't have are passed over."""
-    path = tokenizer_file(vocabulary)
+    encoded, path = encoded.drop("decoded"), tokenizer_file(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_file(path)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrec.llm import (bpe, chunk_dedup, line_dedup, shard_tree, source_mix,
-                         token_files)
+from playrec.llm import (bpe, chunk_dedup, graph_search, line_dedup, norm_search, quality,
+                         shard_tree, simhash, source_mix, token_files)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -58,3 +58,39 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     3, 1, 2 in turn and none passed over more than twice."""
     return source_mix.mix_sources(read(spark, data_dir, "documents"), [3, 1, 2]).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest doc_id among its near duplicates."""
+    found = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality classifier, fitted on three quarters of the labels."""
+    return quality.fit(docs, labels.where(~held_out()).withColumnRenamed("quality", "label"))
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept from fitting."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is of good quality."""
+    docs = read(spark, data_dir, "documents")
+    score = quality.score(F.col("text"), fit_quality(docs, read(spark, data_dir, "labels")))
+    return (docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int")))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector the five others of the largest quantised inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return norm_search.top_products(vectors.where("vec_id % 50 = 0"), vectors, k=5, scale=256)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector the twenty nearest others that the index finds."""
+    vectors = read(spark, data_dir, "embeddings")
+    return graph_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)

@@ -87,11 +87,16 @@ def _remove(text: pd.Series, starts: pd.Series) -> pd.Series:
     return pd.Series([_without(t, s) for t, s in zip(text, starts)], dtype=object)
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with the same rows and columns, each text without its repeated lines."""
+def remove_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFrame:
+    """``docs`` with the same columns, each text without its repeated lines. Documents of
+    which no line is left stay with an empty text, or go if ``keep_emptied`` is false."""
     rows = docs.select(F.struct("*").alias("doc"), document_order().alias("place"),
                        F.xxhash64("text").alias("text_hash"))
     joined = rows.join(repeated_lines(docs), ["place", "text_hash"], "left")
     text = F.when(F.col("starts").isNull(), F.col("doc.text")).otherwise(
         _remove(F.col("doc.text"), F.col("starts")))
-    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    cut = joined.select(F.col("doc").withField("text", text).alias("doc"),
+                        F.col("starts").isNotNull().alias("changed"))
+    if not keep_emptied:
+        cut = cut.where(~F.col("changed") | F.col("doc.text").rlike(r"\S"))
+    return cut.select("doc.*")

@@ -188,3 +188,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     linked = rooted.join(smallest, "root").select("bits", "component_id")
     known = distinct.join(linked, "bits", "left").select("bits", F.coalesce("component_id", "first").alias("component_id"))
     return prints.join(known, "bits").select("doc_id", "bits", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that of the smallest
+    doc_id; of rows that share a doc_id one stays. Rows without a doc_id stay, equal texts
+    among them once."""
+    kept = (near_duplicates(docs, shingle, distance).where("doc_id is not null").groupBy("doc_id")
+            .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n_rows"))
+            .where("doc_id = component_id"))
+    alone = docs.join(kept.where("n_rows = 1"), "doc_id", "left_semi")
+    repeated = docs.join(kept.where("n_rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
+    return alone.select(*docs.columns).union(repeated.select(*docs.columns)).union(unnamed)

@@ -116,3 +116,14 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, passe
     return (mixed.join(targets.withColumnRenamed("source", "from"), mixed["source"].eqNullSafe(F.col("from")))
             .select("doc_id", "source", "size", "source_size", "target",
                     F.coalesce(taken, F.lit(0)).cast("bigint").alias("taken")))
+
+
+def take_mixed(docs: DataFrame, weights: list[float], **options) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them: the words taken by the words of
+    the document, rounded. Rows that share a doc_id are taken alike."""
+    times = (mix_sources(docs, weights, **options).groupBy(F.col("doc_id").alias("mixed_id"))
+             .agg(F.round(F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))).cast("int").alias("times"))
+             .where("times > 0"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"))
+    return (rows.join(times, F.col("own_id").eqNullSafe(F.col("mixed_id")))
+            .select("doc", F.explode(F.sequence(F.lit(1), "times")).alias("copy")).select("doc.*"))
