@@ -160,7 +160,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = encoder(path)
-        for batch in slices(batches, max_bytes=16 << 20):
+        for batch in slices(batches, max_bytes=8 << 20):
             coded = of(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, coded)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),

@@ -17,7 +17,7 @@ SPECIAL = "<|"
 _PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xAC\xAE-\u024F]+")
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 # Entries a task remembers before it starts afresh, which bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -53,18 +53,21 @@ class PieceCutter:
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
 
-def remembering(encode: Callable[[list[bytes]], Iterable[bytes]]) -> Callable[[list], list[bytes]]:
+def remembering(encode: Callable[[list[bytes]], Iterable[bytes]],
+                limit: int = REMEMBERED) -> Callable[[list], list[bytes]]:
     """A function from texts to the ids of each as little-endian 32-bit integers. ``encode``
     is asked for the ids of all words at once that the texts bring anew."""
     known: dict[bytes, bytes] = {}
 
     def of(texts: list[str | None]) -> list[bytes]:
-        words = [(text or "").encode().split() for text in texts]
-        distinct = set().union(*words)
-        if len(known) + len(distinct) > REMEMBERED:
+        # Split twice rather than hold every word of all texts.
+        distinct = set()
+        for text in texts:
+            distinct.update((text or "").encode().split())
+        if len(known) + len(distinct) > limit:
             known.clear()
         new = [word for word in distinct if word not in known]
         known.update(zip(new, encode(new)))
-        return [b"".join(map(known.__getitem__, row)) for row in words]
+        return [b"".join(map(known.__getitem__, (text or "").encode().split())) for text in texts]
 
     return of
