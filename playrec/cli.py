@@ -35,6 +35,7 @@ JOBS = {
     "first_party_plays": extract.first_party_plays,
     "late_load_profile": extract.late_load_profile,
     "provider_revenue_share": extract.provider_revenue_share,
+    "lapsed_players": extract.lapsed_players,
     "invalid_vectors": recommend.invalid_vectors,
     "index_players": recommend.index_players,
     "neighbor_corpus": recommend.neighbor_corpus,

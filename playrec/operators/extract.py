@@ -237,5 +237,22 @@ def provider_revenue_share(fact: DataFrame, games: DataFrame, providers: DataFra
     return grouped.select(
         "month", "provider_id", normalize_party(F.col("party")).alias("party_normalized"),
         "plays", "turnover", "ggr",
-        (F.col("ggr").cast("double") / F.sum(F.col("ggr").cast("double")).over(month_total))
+        F.try_divide(F.col("ggr").cast("double"), F.sum("ggr").over(month_total).cast("double"))
         .alias("ggr_share"))
+
+
+def lapsed_players(fact: DataFrame) -> DataFrame:
+    """Per player: their last play day and the days from it to the last play day of all.
+
+    A ``date_id`` that is no calendar day (yyyymmdd) is no play day; players without one
+    get NULLs. One value, the last day of all, is joined to the players.
+    """
+    digits = F.col("date_id").cast("string")
+    day = F.when(F.length(digits) == 8, F.try_to_date(digits, "yyyyMMdd"))
+    days = fact.select("player_id", day.alias("day"))
+    last = days.agg(F.max("day").alias("last_day"))
+    return (days.filter(F.col("player_id").isNotNull())
+            .groupBy("player_id").agg(F.max("day").alias("last_play_date"))
+            .join(F.broadcast(last))
+            .select("player_id", "last_play_date",
+                    F.datediff("last_day", "last_play_date").alias("days_since_last_play")))

@@ -229,4 +229,4 @@ def holdout_hit_rate(recommendations: DataFrame, lists_before: DataFrame,
         F.count(F.lit(1)).alias("recommended_players"),
         F.count(F.when(F.col("_evaluated"), F.lit(1))).alias("evaluated_players"),
         F.count(F.when(F.col("_hit"), F.lit(1))).alias("hits"),
-    ).withColumn("hit_rate", F.col("hits") / F.col("evaluated_players"))
+    ).withColumn("hit_rate", F.try_divide("hits", "evaluated_players"))

@@ -8,7 +8,7 @@ from playrec.operators import extract as ops
 from playrec.sources import schemas
 from playrec.sources.store import read_stored, write_table
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import job_path
+from playrec.workspace import fresh_path
 
 # Games with some dim_game row whose provider's label contains 1st, any case.
 FIRST_PARTY_GAMES_CTE = """
@@ -18,14 +18,9 @@ fp_games AS (
   WHERE lower(p.party) LIKE '%1st%')"""
 
 
-def dataset_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder of an extracted dataset (game2party, player_features, ...)."""
-    return job_path(spark, data_dir, "datasets", name)
-
-
 def _written(spark: SparkSession, data_dir: str, df: DataFrame, name: str,
              schema) -> DataFrame:
-    path = dataset_path(spark, data_dir, name)
+    path = fresh_path(spark, "datasets", name)
     write_table(df, path, schema)
     return read_stored(spark, path, schema)
 
@@ -98,7 +93,7 @@ def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays lost by the star join, written to a quarantine table and read back."""
     w = Warehouse(spark, data_dir)
     rows = ops.unmatched_plays(w.fact_play, w.dim_game, w.dim_provider)
-    path = job_path(spark, data_dir, "quarantine", "unmatched_plays")
+    path = fresh_path(spark, "quarantine", "unmatched_plays")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -289,7 +284,7 @@ SELECT month, provider_id,
        CASE WHEN lower(party) LIKE '%1st%' THEN '1st Party'
             WHEN lower(party) LIKE '%3rd%' THEN '3rd Party' ELSE party END AS party_normalized,
        plays, turnover, ggr,
-       ggr::DOUBLE / sum(ggr::DOUBLE) OVER (PARTITION BY month) AS ggr_share
+       ggr::DOUBLE / nullif(sum(ggr) OVER (PARTITION BY month), 0)::DOUBLE AS ggr_share
 FROM grouped
 """
 
@@ -298,3 +293,19 @@ def provider_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each provider's content plays and earns per month, first party or not."""
     w = Warehouse(spark, data_dir)
     return ops.provider_revenue_share(w.fact_play, w.dim_game, w.dim_provider)
+
+
+LAPSED_PLAYERS_SQL = """
+WITH days AS (
+  SELECT player_id, CASE WHEN length(date_id::VARCHAR) = 8
+                         THEN try_strptime(date_id::VARCHAR, '%Y%m%d')::DATE END AS day
+  FROM fact_play)
+SELECT player_id, max(day) AS last_play_date,
+       ((SELECT max(day) FROM days) - max(day))::INTEGER AS days_since_last_play
+FROM days WHERE player_id IS NOT NULL GROUP BY player_id
+"""
+
+
+def lapsed_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ago each player last played, to recommend to active players only."""
+    return ops.lapsed_players(Warehouse(spark, data_dir).fact_play)

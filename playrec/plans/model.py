@@ -13,7 +13,7 @@ from playrec.operators.recommend import valid_vectors
 from playrec.operators.training import TrainConfig, Trainer
 from playrec.sources.store import load_embeddings, save_embeddings
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import job_path
+from playrec.workspace import fresh_path, job_path
 
 BATCH_SIZE = 10_000
 
@@ -184,6 +184,6 @@ def embed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     done = trainer.run(_examples(spark, data_dir))
     for e in done:
         print(f"epoch {e['epoch']} train loss {e['train_loss']:.6f}")
-    path = job_path(spark, data_dir, "player_vectors")
+    path = fresh_path(spark, "player_vectors")
     save_embeddings(trainer.vectors(), path)
     return load_embeddings(spark, path)

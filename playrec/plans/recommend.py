@@ -15,7 +15,7 @@ from playrec.operators.indexing import index_by
 from playrec.plans.extract import FIRST_PARTY_GAMES_CTE, player_game_lists
 from playrec.sources.store import save_recommendations, load_recommendations
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import job_path
+from playrec.workspace import fresh_path
 
 K = 10
 MIN_GAMES = 4
@@ -116,7 +116,7 @@ def invalid_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("embedding").isNotNull(), F.size("embedding")).cast("int").alias("n_values"),
         rejection_reason(F.col("embedding")).alias("reason"))
         .filter(F.col("reason").isNotNull()))
-    path = job_path(spark, data_dir, "quarantine", "invalid_vectors")
+    path = fresh_path(spark, "quarantine", "invalid_vectors")
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.schema(rejected.schema).parquet(path)
 
@@ -235,7 +235,7 @@ SELECT player_id, games FROM acc WHERE len(games) >= 4
 def recommend_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations keyed by player id, written to the recommendations table."""
     vectors, lists = _inputs(spark, data_dir)
-    path = job_path(spark, data_dir, "recommendations", "corrected")
+    path = fresh_path(spark, "recommendations", "corrected")
     save_recommendations(rec.recommend_games(vectors, lists, K, MIN_GAMES), path)
     return load_recommendations(spark, path)
 
@@ -249,7 +249,7 @@ FROM acc_w WHERE len(games) >= 4 GROUP BY key
 def recommend_games_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations as the legacy rule keys them, by corpus position."""
     vectors, lists = _inputs(spark, data_dir)
-    path = job_path(spark, data_dir, "recommendations", "as_written")
+    path = fresh_path(spark, "recommendations", "as_written")
     result = rec.recommend_games(vectors, lists, K, MIN_GAMES, mode="as_written")
     save_recommendations(result, path, key="key")
     return load_recommendations(spark, path, key="key")
@@ -303,7 +303,8 @@ RECOMMENDATION_HOLDOUT_HIT_RATE_SQL = _LISTS_BEFORE + """,
 recs AS (SELECT player_id, games FROM acc WHERE len(games) >= 4),
 later AS (
   SELECT DISTINCT f.player_id, f.game_id FROM fact_play f JOIN fp_games USING (game_id)
-  WHERE f.player_id IS NOT NULL AND f.loaded_at >= TIMESTAMPTZ '2022-07-01 00:00:00+00'),
+  WHERE f.player_id IS NOT NULL AND f.loaded_at >= TIMESTAMPTZ '2022-07-01 00:00:00+00'
+    AND f.date_id >= 20220701),
 new_games AS (
   SELECT l.player_id, list(l.game_id) AS new_games FROM later l
   LEFT JOIN lists b ON b.player_id = l.player_id
@@ -323,12 +324,14 @@ FROM judged
 
 def recommendation_holdout_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend from the plays loaded before the cutoff, then count players whose later
-    first-party plays include a recommended game they had not played before."""
+    first-party plays include a recommended game they had not played before. The stored
+    vectors may have been learned from later plays too, which flatters the rate."""
     cutoff = F.lit(dt.datetime(2022, 7, 1, tzinfo=dt.timezone.utc)
                    .strftime("%Y-%m-%dT%H:%M:%SZ")).cast("timestamp")
     w = Warehouse(spark, data_dir)
     before = w.fact_play.filter(F.col("loaded_at") < cutoff)
-    after = w.fact_play.filter(F.col("loaded_at") >= cutoff)
+    # Plays of earlier days that were loaded late are no later plays.
+    after = w.fact_play.filter((F.col("loaded_at") >= cutoff) & (F.col("date_id") >= 20220701))
     lists_before = ops.player_game_lists(before, w.dim_game, w.dim_provider)
     later_pairs = ops.first_party_plays(after, w.dim_game, w.dim_provider)
     recs = rec.recommend_games(w.player_vectors, lists_before, K, MIN_GAMES)

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session has none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The folder that ``spark.checkpoint.dir`` names, which outlives the session, or else
+    the session's own checkpoint folder; raises if there is neither."""
+    root = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -41,7 +42,28 @@ def is_complete(spark: SparkSession, table_path: str) -> bool:
     return path_exists(spark, posixpath.join(table_path, "_SUCCESS"))
 
 
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest that changes when a table below ``data_dir`` does: of each table's name,
+    size, number of files and time of change."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tables = []
+    for status in fs.listStatus(folder):
+        held = fs.getContentSummary(status.getPath())
+        tables.append((status.getPath().getName(), held.getLength(), held.getFileCount(),
+                       status.getModificationTime()))
+    return hashlib.sha1(repr([data_dir, *sorted(tables)]).encode("utf-8")).hexdigest()[:16]
+
+
 def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A job's folder for one input folder: runs over different inputs never share tables."""
-    source = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-    return work_path(spark, "runs", source, *parts)
+    """A resumable job's folder for one state of its input: a later session finds it again,
+    and a run over other or changed tables never sees it. ``parts`` name the job and the
+    parameters that its tables depend on."""
+    return work_path(spark, "runs", input_state(spark, data_dir), *parts)
+
+
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A folder of its own for a table that a job returns, so that no later call of any job
+    replaces what a caller still holds."""
+    return work_path(spark, "tables", *parts, uuid.uuid4().hex)

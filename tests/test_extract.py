@@ -23,6 +23,7 @@ CASES = [
     ("player_count", plans.player_count, plans.PLAYER_COUNT_SQL),
     ("late_load_profile", plans.late_load_profile, plans.LATE_LOAD_PROFILE_SQL),
     ("provider_revenue_share", plans.provider_revenue_share, plans.PROVIDER_REVENUE_SHARE_SQL),
+    ("lapsed_players", plans.lapsed_players, plans.LAPSED_PLAYERS_SQL),
 ]
 
 
