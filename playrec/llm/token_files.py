@@ -19,6 +19,7 @@ doc_ids follow each other; an empty table gives an empty list of files.
 
 from __future__ import annotations
 
+import functools
 import struct
 import uuid
 from collections.abc import Iterator
@@ -32,10 +33,10 @@ from tokenizers import Tokenizer
 
 from playrec.llm import elias_fano
 from playrec.llm.common import new_folder, slices, written
-from playrec.llm.word_pieces import (REMEMBERED, SPECIAL, PieceCutter, remembering,
-                                     tokenizer_file)
+from playrec.llm.word_pieces import SPECIAL, PieceCutter, remembering, tokenizer_file
 
 MAGIC = b"TOKS0001"
+KNOWN_WORDS = 500_000
 _HEAD = "<8sB"
 _TAIL = "<qQQQ"
 _FILES = "path string, smallest bigint, n_docs bigint, n_ids bigint"
@@ -53,13 +54,15 @@ def _open(path: str, write: bool = False):
     return store.open_input_file(place)
 
 
+@functools.cache
 def library_encoder(path: str):
-    """Texts to ids with the tokenizers library, asked once for each piece of a word."""
+    """Texts to ids with the tokenizers library, asked once for each piece of a word. A
+    worker keeps what it knows from one task to the next."""
     tokenizer = Tokenizer.from_file(path)
     cut, model, known = PieceCutter(tokenizer), tokenizer.model, {}
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
-        if len(known) > REMEMBERED:
+        if len(known) > KNOWN_WORDS:
             known.clear()
         for word in words:
             text = word.decode()
@@ -68,13 +71,13 @@ def library_encoder(path: str):
                 yield np.array(ids, "<u4").tobytes()
                 continue
             parts = []
-            for piece in cut(text):
+            for piece in (text.lower(),) if word.isalpha() else cut(text):
                 if piece not in known:
                     known[piece] = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
                 parts.append(known[piece])
             yield b"".join(parts)
 
-    return remembering(encode), tokenizer.get_vocab_size()
+    return remembering(encode, KNOWN_WORDS), tokenizer.get_vocab_size()
 
 
 def _write_files(folder: str, vocabulary: str, end_id: int):
