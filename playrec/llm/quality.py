@@ -93,8 +93,9 @@ def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = [b for b, _ in text_parts([text])]
             rows.append(np.unique(np.concatenate(found), return_counts=True) if found else ([], []))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-             pa.array([r[1] for r in rows], pa.list_(pa.int32()))], ["label", "parts", "counts"])
+            [batch.column("label"), pa.array([np.asarray(r[0], "<u2").tobytes() for r in rows], pa.binary()),
+             pa.array([np.minimum(r[1], 65535).astype("<u2").tobytes() for r in rows], pa.binary())],
+            ["label", "parts", "counts"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, dim: int = 8, epochs: int = 5,
@@ -106,18 +107,19 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, dim: int = 8,
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select(F.xxhash64(F.lit(seed), "doc_id").alias("order"), "label", "text"))
     counted = rows.select("label", "text").mapInArrow(
-        _count_parts, "label int, parts array<int>, counts array<int>").toArrow()
-    texts = sorted(zip(counted["label"].to_pylist(), (np.asarray(p.values) for p in counted["parts"]),
-                       (np.asarray(c.values, np.float32) for c in counted["counts"])),
-                   key=lambda t: (t[0], len(t[1]), t[1].tobytes()))  # the same however the rows arrive
+        _count_parts, "label int, parts binary, counts binary").toArrow()
+    # Sorted, the rows are the same in whatever order they arrive.
+    texts = sorted(zip(*(counted[name].to_pylist() for name in ("label", "parts", "counts"))))
+    del counted
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / dim, 1 / dim, (BUCKETS, dim)).astype(np.float32)
     output, bias, step = np.zeros((dim, 2)), np.zeros(2), 0
     for _ in range(epochs):
         for i in random.permutation(len(texts)):
             label, parts, counts = texts[i]
-            if not len(parts):
+            if not parts:
                 continue
+            parts, counts = np.frombuffer(parts, "<u2"), np.frombuffer(counts, "<u2").astype(np.float32)
             now = rate * (1 - step / (epochs * len(texts)))
             mean = counts @ vectors[parts] / counts.sum()
             odds = mean @ output + bias
