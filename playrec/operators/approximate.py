@@ -1,9 +1,11 @@
 """Approximate k nearest neighbours: an inverted file over k-means cells.
 
-1. MLlib k-means splits the corpus vectors into about sqrt(n) cells.
-2. Each query probes its nearest cells, enough to hold k vectors and at least
-   ``n_probe`` cells. ``n_probe`` is the smallest count that reaches
-   ``target_recall`` on a held-out sample of queries searched exactly.
+1. k-means over all corpus vectors splits them into about sqrt(n) cells. It starts from
+   vectors chosen by a hash of their ids, and adds vectors up as scaled integers, so the
+   cells do not depend on how the rows are partitioned.
+2. Each query probes its nearest cells: the share ``probe_share`` of all cells, and at
+   least enough to hold k vectors. A larger share finds more of the true neighbours. The
+   default suits vectors without clusters; clustered ones need far less.
 3. A query meets only the corpus vectors of its probed cells, in block pairs as
    in the exact search. Cells, and the queries that probe them, are split into
    blocks of bounded size, so a cell holding a third of all vectors (or probed by
@@ -22,30 +24,61 @@ import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from playrec.operators.neighbors import BLOCK_ROWS, KNN_SCHEMA, block_top_k, knn_exact
+from playrec.operators.neighbors import BLOCK_ROWS, KNN_SCHEMA, MAX_PARTITIONS, block_top_k, knn_exact
 from playrec.workspace import work_path
 
-# Vectors used to fit the cell centroids (at least this many, and TRAIN_PER_CELL per
-# cell); every corpus vector is still assigned to its nearest cell.
-TRAIN_ROWS = 200_000
-TRAIN_PER_CELL = 64
-MAX_CELLS = 16_384
-SAMPLE_QUERIES = 256
+ITERATIONS = 10
+# Beyond this multiple of the largest value among the starting vectors, a value counts as
+# that much in a cell's mean, which keeps the integer sums within 64 bits.
+OUTLIER = 1024
+
+
+def _stacked(vectors: pd.Series) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+
+
+def _cell_sums(centers: np.ndarray, limit: float, scale: float):
+    """For each cell, the number of a partition's vectors nearest to it and their sum."""
+    def run(batches):
+        counts = np.zeros(len(centers), np.int64)
+        sums = np.zeros(centers.shape, np.int64)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            for x in _chunks(_stacked(pdf["embedding"]), len(centers)):
+                cells = _cell_order(x, centers, first_only=True)
+                counts += np.bincount(cells, minlength=len(centers))
+                np.add.at(sums, cells, np.rint(np.clip(x, -limit, limit) * scale).astype(np.int64))
+        used = np.flatnonzero(counts)
+        if len(used):
+            yield pd.DataFrame({"cell": used, "n": counts[used], "sums": list(sums[used])})
+    return run
 
 
 def _centroids(corpus: DataFrame, n_cells: int, seed: int, n_corpus: int) -> np.ndarray:
-    train = corpus
-    train_rows = max(TRAIN_ROWS, TRAIN_PER_CELL * n_cells)
-    if n_corpus > train_rows:
-        train = corpus.orderBy(F.xxhash64("player_id", F.lit(seed))).limit(train_rows)
-    features = train.select(array_to_vector("embedding").alias("features"))
-    model = KMeans(k=n_cells, seed=seed, maxIter=10, featuresCol="features").fit(features)
-    return np.asarray(model.clusterCenters(), dtype=np.float64)
+    """Means of the cells. Only sums per cell reach the driver, about sqrt(n) rows."""
+    start = (corpus.orderBy(F.xxhash64("player_id", F.lit(seed)), "player_id", "embedding")
+             .limit(n_cells).toPandas())
+    centers = _stacked(start["embedding"])
+    largest = np.abs(centers[np.isfinite(centers)]).max(initial=0.0) or 1.0
+    limit = OUTLIER * largest
+    scale = 2.0 ** (62 - math.ceil(math.log2(n_corpus + 1))) / limit
+    centers = np.unique(np.clip(centers, -limit, limit), axis=0)
+    total = [F.sum(F.col("sums")[i]) for i in range(centers.shape[1])]
+    for _ in range(ITERATIONS):
+        found = (corpus.mapInPandas(_cell_sums(centers, limit, scale),
+                                    "cell bigint, n bigint, sums array<bigint>")
+                 .groupBy("cell").agg(F.sum("n").alias("n"), F.array(*total).alias("sums")).toPandas())
+        moved = centers.copy()
+        moved[found["cell"]] = _stacked(found["sums"]) / found["n"].to_numpy()[:, None] / scale
+        if (moved == centers).all():
+            break
+        centers = moved
+    return centers
 
 
 def _nearest_cell(centers: np.ndarray):
@@ -53,11 +86,9 @@ def _nearest_cell(centers: np.ndarray):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
-            cells = np.concatenate([_cell_order(chunk, centers, first_only=True)
-                                    for chunk in _chunks(x, len(centers))])
-            yield pd.DataFrame({"player_id": pdf["player_id"].astype("int64"),
-                                "cell": cells.astype("int64")})
+            cells = [_cell_order(chunk, centers, first_only=True)
+                     for chunk in _chunks(_stacked(pdf["embedding"]), len(centers))]
+            yield pdf.assign(cell=np.concatenate(cells).astype("int64"))
     return run
 
 
@@ -70,8 +101,9 @@ def _chunks(x: np.ndarray, n_cells: int):
 
 def _cell_order(x: np.ndarray, centers: np.ndarray, first_only: bool = False) -> np.ndarray:
     """Cells ordered by distance from each row of ``x`` (or only the nearest one)."""
-    c_sq = (centers ** 2).sum(axis=1)
-    d = (x ** 2).sum(axis=1)[:, None] + c_sq[None, :] - 2.0 * x @ centers.T
+    # Infinite values are as far from one cell as from another.
+    x = np.where(np.isinf(x), 0.0, x)
+    d = (x ** 2).sum(axis=1)[:, None] + (centers ** 2).sum(axis=1)[None, :] - 2.0 * x @ centers.T
     if first_only:
         return d.argmin(axis=1)
     return np.argsort(d, axis=1, kind="stable")
@@ -82,7 +114,7 @@ def _probes(centers: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
+            x = _stacked(pdf["embedding"])
             ids = pdf["player_id"].to_numpy().astype("int64")
             at = 0
             for chunk in _chunks(x, len(centers)):
@@ -99,29 +131,6 @@ def _probes(centers: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
     return run
 
 
-def _calibrate(sample: DataFrame, corpus_cells: DataFrame, exact: DataFrame,
-               centers: np.ndarray, target_recall: float) -> int:
-    """Smallest probe count whose recall on the sample reaches ``target_recall``."""
-    truth = (exact.join(corpus_cells.select(F.col("player_id").alias("neighbor_id"), "cell"),
-                        "neighbor_id")
-             .join(sample.select("player_id", "embedding"), "player_id")
-             .select("player_id", "embedding", "cell").collect())
-    if not truth:
-        return 1
-    x = np.stack([np.asarray(r["embedding"], dtype=np.float64) for r in truth])
-    cells = np.asarray([r["cell"] for r in truth])
-    position, at = [], 0
-    for chunk in _chunks(x, len(centers)):
-        order = _cell_order(chunk, centers)
-        position.append(np.argmax(order == cells[at:at + len(chunk), None], axis=1))
-        at += len(chunk)
-    position = np.concatenate(position)
-    for n_probe in range(1, len(centers) + 1):
-        if (position < n_probe).mean() >= target_recall:
-            return n_probe
-    return len(centers)
-
-
 def _written(df: DataFrame, run: str, name: str) -> DataFrame:
     """Write an intermediate table once; later steps read it instead of recomputing."""
     path = posixpath.join(run, name)
@@ -133,29 +142,27 @@ def _splits(counts: dict[int, int], block_rows: int) -> dict[int, int]:
     return {cell: max(1, math.ceil(n / block_rows)) for cell, n in counts.items()}
 
 
-def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: float = 0.95,
+def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, probe_share: float = 0.5,
             n_cells: int | None = None, seed: int = 1,
             block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, dict]:
     """Approximate top-k: (player_id, rank, neighbor_id, distance), and the settings used."""
     spark = queries.sparkSession
     run = work_path(spark, "approximate", uuid.uuid4().hex)
     n_corpus = corpus.count()
-    n_cells = n_cells or max(1, min(MAX_CELLS, int(round(math.sqrt(max(n_corpus, 1))))))
-    n_cells = min(n_cells, max(n_corpus, 1))
-    centers = _centroids(corpus, n_cells, seed, n_corpus)
-    corpus_vectors = corpus.select("player_id", "embedding")
-    if corpus_vectors.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        corpus_vectors = corpus_vectors.repartition(spark.sparkContext.defaultParallelism)
-    corpus_cells = corpus_vectors.mapInPandas(_nearest_cell(centers),
-                                              "player_id bigint, cell bigint")
-    corpus_cells = _written(corpus_cells.join(corpus.select("player_id", "embedding"),
-                                              "player_id"), run, "corpus_cells")
+    if not n_corpus:
+        return knn_exact(queries, corpus, k), {"n_cells": 0, "n_probe": 0}
+    n_cells = min(n_cells or round(math.sqrt(n_corpus)), n_corpus)
+    vectors = corpus.select("player_id", "embedding")
+    if vectors.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        vectors = vectors.repartition(spark.sparkContext.defaultParallelism)
+    vectors = _written(vectors, run, "corpus")
+    centers = _centroids(vectors, n_cells, seed, n_corpus)
+    with_cell = T.StructType([*vectors.schema.fields, T.StructField("cell", T.LongType())])
+    corpus_cells = _written(vectors.mapInPandas(_nearest_cell(centers), with_cell), run, "corpus_cells")
     sizes = {r["cell"]: r["count"] for r in corpus_cells.groupBy("cell").count().collect()}
     size_arr = np.asarray([sizes.get(i, 0) for i in range(len(centers))])
 
-    sample = queries.orderBy(F.xxhash64("player_id", F.lit(seed + 1))).limit(SAMPLE_QUERIES)
-    exact = knn_exact(sample, corpus, k)
-    n_probe = _calibrate(sample, corpus_cells, exact, centers, target_recall)
+    n_probe = max(1, math.ceil(probe_share * len(centers)))
 
     parallelism = spark.sparkContext.defaultParallelism
     spread = queries.select("player_id", "embedding")
@@ -183,6 +190,7 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: f
                  "cell", "sub", "qsplit"))
     n_groups = max(2 * spark.sparkContext.defaultParallelism,
                    sum(c_split.get(i, 1) * q_split.get(i, 1) for i in range(len(centers))))
+    n_groups = min(n_groups, MAX_PARTITIONS)
     keys = ("cell", "sub", "qsplit")
     q = q.repartition(n_groups, *keys)
     c = c.repartition(n_groups, *keys)
@@ -191,4 +199,4 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, target_recall: f
     best = Window.partitionBy("player_id").orderBy("distance", "neighbor_id")
     result = (hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
               .select("player_id", F.col("rank").cast("int"), "neighbor_id", "distance"))
-    return result, {"n_cells": len(centers), "n_probe": n_probe, "target_recall": target_recall}
+    return result, {"n_cells": len(centers), "n_probe": n_probe}

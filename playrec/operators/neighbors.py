@@ -22,10 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Vectors per block on each side of a block pair.
-BLOCK_ROWS = 16384
-# Queries whose distances are held in memory at once inside a task.
-QUERY_CHUNK = 256
+# Vectors per block on each side of a block pair; a block's copies grow with the number of
+# blocks on the other side, so blocks are as large as a task's memory comfortably allows.
+BLOCK_ROWS = 131_072
+# Distances, and pairs to recompute, that a task holds in memory at once.
+HELD_DISTANCES = 4 << 20
+HELD_PAIRS = 1 << 16
+# Shuffle partitions at most; beyond that many block pairs, a task takes several in turn.
+MAX_PARTITIONS = 20_000
 
 KNN_SCHEMA = T.StructType([
     T.StructField("player_id", T.LongType()),
@@ -41,43 +45,60 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
+def _shortlist(q: np.ndarray, q_sq: np.ndarray, c: np.ndarray, c_sq: np.ndarray,
+               k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that hold each query's ``k`` nearest, ties included, by fast distances.
+
+    Every pair has its own rounding margin, so a huge vector widens only its own pairs.
+    Pairs with an infinite value are infinitely far apart; of them a query that lacks
+    finite ones gets the first ``k``.
+    """
+    with np.errstate(invalid="ignore"):
+        fast = q @ c.T
+        fast *= -2.0
+        fast += q_sq[:, None]
+        fast += c_sq[None, :]
+        margin = (q.shape[1] + 8) * 2.0 ** -49 * (q_sq[:, None] + c_sq[None, :])
+    far = ~np.isfinite(fast)
+    fast[far], margin[far] = np.inf, 0.0
+    kth = np.partition(fast + margin, k - 1, axis=1)[:, k - 1]
+    near = fast - margin <= kth[:, None]
+    few = np.isinf(kth)
+    near[few] &= ~far[few] | (np.cumsum(far[few], axis=1) <= k)
+    return np.nonzero(near)
+
+
 def local_top_k(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray,
                 k: int):
     """Each query's ``k`` nearest rows of ``c``: (query index, corpus index, distance, rank).
 
-    Ordered by exact squared distance, then corpus id. Exact for every input.
+    Ordered by exact squared distance, then corpus id. Exact for all 32-bit float values.
     """
     out_q, out_c, out_d, out_r = [], [], [], []
     if len(q) == 0 or len(c) == 0:
         return (np.array([], dtype=np.int64),) * 2 + (np.array([]), np.array([], dtype=np.int32))
     kk = min(k, len(c))
+    by_id = np.argsort(c_ids, kind="stable")
+    c_ids, c = c_ids[by_id], c[by_id]
     c_sq = np.einsum("ij,ij->i", c, c)
-    c_sq_max = float(c_sq.max())
-    for start in range(0, len(q), QUERY_CHUNK):
-        qc = q[start:start + QUERY_CHUNK]
-        q_sq = np.einsum("ij,ij->i", qc, qc)
-        with np.errstate(invalid="ignore"):
-            approx = qc @ c.T
-            approx *= -2.0
-            approx += q_sq[:, None]
-            approx += c_sq[None, :]
-        if not (np.isfinite(q_sq).all() and np.isfinite(c_sq_max)):
-            # Infinite values (allowed in vectors) can make inf - inf.
-            approx[np.isnan(approx)] = np.inf
-        kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-        # Rounding error of the expanded form is far below this margin.
-        margin = 1e-9 * (q_sq + c_sq_max) + 1e-12
-        rows, cols = np.nonzero(approx <= (kth + margin)[:, None])
-        diff = qc[rows] - c[cols]
-        exact = np.einsum("ij,ij->i", diff, diff)
-        exact = np.where(np.isnan(exact), np.inf, exact)
+    step = max(1, HELD_DISTANCES // len(c))
+    for start in range(0, len(q), step):
+        qc = q[start:start + step]
+        rows, cols = _shortlist(qc, np.einsum("ij,ij->i", qc, qc), c, c_sq, kk)
+        exact = np.empty(len(rows))
+        for at in range(0, len(rows), HELD_PAIRS):
+            part = slice(at, at + HELD_PAIRS)
+            with np.errstate(invalid="ignore"):
+                diff = qc[rows[part]] - c[cols[part]]
+            exact[part] = np.einsum("ij,ij->i", diff, diff)
+        exact[np.isnan(exact)] = np.inf
         order = np.lexsort((c_ids[cols], exact, rows))
         rows, cols, exact = rows[order], cols[order], exact[order]
         first = np.searchsorted(rows, rows, side="left")
         rank = np.arange(len(rows)) - first + 1
         keep = rank <= kk
         out_q.append(rows[keep] + start)
-        out_c.append(cols[keep])
+        out_c.append(by_id[cols[keep]])
         out_d.append(exact[keep])
         out_r.append(rank[keep])
     return (np.concatenate(out_q), np.concatenate(out_c), np.concatenate(out_d),
@@ -128,10 +149,11 @@ def knn_exact(queries: DataFrame, corpus: DataFrame, k: int = 10,
     c = (corpus.select(F.col("player_id").alias("neighbor_id"), F.col("embedding").alias("c_vec"))
          .withColumn("cb", F.pmod(F.xxhash64("neighbor_id"), F.lit(c_blocks)))
          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1)).cast("array<bigint>"))))
-    # An explicit repartition on the block pair fixes one task per pair; adaptive
+    # An explicit repartition on the block pair spreads the pairs over tasks; adaptive
     # execution would otherwise merge these small shuffles into a few busy tasks.
-    q = q.repartition(n_pairs, "qb", "cb")
-    c = c.repartition(n_pairs, "qb", "cb")
+    n_partitions = min(n_pairs, MAX_PARTITIONS)
+    q = q.repartition(n_partitions, "qb", "cb")
+    c = c.repartition(n_partitions, "qb", "cb")
     local = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
              .applyInPandas(block_top_k(k), KNN_SCHEMA))
     if c_blocks > 1:

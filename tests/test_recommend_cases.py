@@ -6,7 +6,7 @@ import pytest
 
 from playrec.operators import recommend as rec
 from playrec.operators.approximate import knn_ivf
-from playrec.operators.neighbors import knn_exact
+from playrec.operators.neighbors import _shortlist, knn_exact, local_top_k
 from tests import builders
 
 VECTORS = [(101, [0, 0]), (102, [1, 0]), (103, [3, 0]), (104, [7, 0]), (105, [15, 0]),
@@ -117,13 +117,43 @@ def test_approximate_search_finds_most_exact_neighbours(spark):
     vectors = builders.vectors(spark, list(zip(ids.tolist(), points.tolist())))
     corpus = vectors.filter("player_id % 2 = 1")
     exact = {(r[0], r[2]) for r in knn_exact(vectors, corpus, 10).collect()}
-    approx_df, settings = knn_ivf(vectors, corpus, 10, target_recall=0.95, block_rows=64)
+    approx_df, settings = knn_ivf(vectors, corpus, 10, block_rows=64)
     approx = approx_df.collect()
     assert len(approx) == len(exact)
     assert len({(r[0], r[2]) for r in approx} & exact) / len(exact) >= 0.9
     assert 1 <= settings["n_probe"] <= settings["n_cells"]
 
 
+def test_approximate_search_does_not_depend_on_partitioning(spark):
+    points = np.random.default_rng(5).normal(size=(400, 8)).astype(np.float32)
+    vectors = builders.vectors(spark, list(enumerate(points.tolist())))
+    rows = [sorted(map(tuple, knn_ivf(vectors.repartition(n), vectors.repartition(n), 10)[0].collect()))
+            for n in (11, 17)]
+    assert rows[0] == rows[1]
+
+
+def test_outlier_vectors_widen_only_their_own_pairs():
+    rng = np.random.default_rng(4)
+    corpus = rng.normal(size=(3000, 50)).astype(np.float32).astype(np.float64)
+    corpus[5], corpus[6, 3], corpus[7, 3] = 1e9, np.inf, -np.inf
+    corpus[9] = corpus[8]
+    queries, ids = corpus[:40], np.arange(3000)[::-1].copy()
+    squares = (corpus ** 2).sum(axis=1)
+    rows, _ = _shortlist(queries, squares[:40], corpus, squares, 10)
+    ordinary = np.bincount(rows)[[i for i in range(40) if i != 5]]
+    assert ordinary.max() <= 20
+    q, c, distance, rank = local_top_k(np.arange(40), queries, ids, corpus, 10)
+    for i in range(40):
+        with np.errstate(invalid="ignore"):
+            true = ((queries[i] - corpus) ** 2).sum(axis=1)
+        true[np.isnan(true)] = np.inf
+        best = np.lexsort((ids, true))[:10]
+        found = c[q == i][np.argsort(rank[q == i])]
+        if i != 5:  # at 1e9 sums in another order round differently
+            assert found.tolist() == best.tolist()
+        np.testing.assert_allclose(distance[q == i], true[best], rtol=1e-9)
+
+
 def test_unknown_search(case):
     vectors, lists = case
     with pytest.raises(ValueError):

@@ -36,7 +36,7 @@ def test_exact_search_with_a_third_of_vectors_identical(spark):
 
 def test_approximate_search_splits_a_hot_cell(spark):
     vectors, points = _hot_vectors(spark, n=300)
-    result, settings = knn_ivf(vectors, vectors, 10, target_recall=0.95, block_rows=16)
+    result, settings = knn_ivf(vectors, vectors, 10, block_rows=16)
     rows = result.collect()
     per_query = {}
     for r in rows:
