@@ -2,10 +2,11 @@
 
 A gear hash rolls over the bytes of each text: every byte value has a random 32-bit
 number, and the hash of a place is the sum of the last 32 bytes' numbers, each shifted
-once per byte. A chunk ends where some bits of the hash are zero, so its ends depend on
-the 16 bytes before them alone: text inserted elsewhere shifts no chunk. Chunks are found
-again by digest over the whole corpus, and runs of neighbouring repeated chunks are the
-repeated passages.
+once per byte. A chunk ends where the hash is the smallest of those around it, so its ends
+depend on the nearest bytes alone: text inserted elsewhere shifts no chunk. Any stretch has
+a smallest hash, so text that repeats a word or a phrase is cut once per repetition, in
+every document at the same place of it. Chunks are found again by digest over the whole
+corpus, and runs of neighbouring repeated chunks are the repeated passages.
 
 Defined cases: null and empty texts have no passages; the first occurrence in doc_id order
 is never reported, later ones within the same document are; rows that share a doc_id count
@@ -26,14 +27,15 @@ from pyspark.sql import functions as F
 from playrec.llm.common import LAST, document_order, later_occurrences, slices, text_bytes
 
 GEAR = np.random.default_rng(20).integers(0, 2**32, 256, dtype=np.uint32)
-# Four bits, the highest of which depends on the last 16 bytes: an end every 16 places.
-ENDS = np.uint32(0xF000)
-# An end this close to the one before it is passed over; longer chunks are cut.
-MIN_CHUNK, MAX_CHUNK = 12, 1024
+# The lower half of a hash depends on the last 16 bytes.
+REACH = 16
+# A chunk ends at the smallest hash among this many places before and after it. Only equal
+# hashes leave ends closer together; an end this close to the last one kept is passed over.
+MIN_CHUNK = REACH - 1
 # Repeats shorter than this (stock phrases, a licence line) are ordinary text.
 MIN_PASSAGE = 100
 
-_PRINTS = "place bigint, start int, stop int, digest bigint, again boolean"
+_PRINTS = "place bigint, start int, stop int, digest bigint, again boolean, n_chunks int"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -45,19 +47,31 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def smallest_around(values: np.ndarray, radius: int) -> np.ndarray:
+    """For each place, the smallest value at most ``radius`` places away."""
+    smallest = np.pad(values, radius, constant_values=np.iinfo(values.dtype).max)
+    width, covered = 2 * radius + 1, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        covered += step
+    return smallest
+
+
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Chunks of the texts that lie end to end in ``data``: starts, ends and text numbers."""
-    ends = np.flatnonzero((gear_hashes(data) & ENDS) == 0) + 1
-    owner = np.searchsorted(offsets, ends - 1, "right") - 1
-    ends = ends[ends - offsets[owner] >= 16]  # the hash reaches into the text before
-    ends = ends[np.diff(ends, prepend=-MIN_CHUNK) >= MIN_CHUNK]
-    bounds = np.union1d(ends, offsets)
+    hashes = gear_hashes(data) & np.uint32(0xFFFF)
+    # These hashes reach into the text before. They also keep the texts' ends apart.
+    early = (offsets[:-1, None] + np.arange(REACH - 1)).ravel()
+    hashes[early[early < len(data)]] = 2**16
+    ends = np.flatnonzero((hashes == smallest_around(hashes, MIN_CHUNK)) & (hashes < 2**16)) + 1
+    following = np.searchsorted(ends, ends + MIN_CHUNK).tolist()
+    kept, at = [], 0
+    while at < len(ends):
+        kept.append(at)
+        at = following[at]
+    bounds = np.union1d(ends[kept], offsets)
     starts, stops = bounds[:-1], bounds[1:]
-    pieces = -(-(stops - starts) // MAX_CHUNK)
-    if (pieces > 1).any():
-        order = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        bounds = np.union1d(bounds, np.repeat(starts, pieces) + order * MAX_CHUNK)
-        starts, stops = bounds[:-1], bounds[1:]
     return starts, stops, np.searchsorted(offsets, starts, "right") - 1
 
 
@@ -74,17 +88,26 @@ def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = (np.diff(digests[order]) == 0) & (np.diff(owner[order]) == 0)
         again = np.zeros(len(order), bool)
         again[order[1:]] = same
+        # Equal chunks in a row are one piece but for the first, so that text which repeats a
+        # word for pages does not make its digest a hot key.
+        follows = np.zeros(len(starts), bool)
+        follows[1:] = (np.diff(digests) == 0) & (np.diff(owner) == 0)
+        first = np.flatnonzero(~follows | ~np.concatenate([[False], follows[:-1]]))
+        n_chunks = np.diff(first, append=len(starts))
+        starts, stops = starts[first], stops[first + n_chunks - 1]
+        owner, digests, again = owner[first], digests[first], again[first]
         yield pa.RecordBatch.from_arrays(
             [batch.column("place").take(pa.array(owner)),
              pa.array((starts - offsets[owner]).astype(np.int32)),
              pa.array((stops - offsets[owner]).astype(np.int32)),
-             pa.array(digests), pa.array(again)],
-            names=["place", "start", "stop", "digest", "again"])
+             pa.array(digests), pa.array(again), pa.array(n_chunks.astype(np.int32))],
+            names=["place", "start", "stop", "digest", "again", "n_chunks"])
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
     """A row per chunk: document (``place``), byte range, digest, and whether the same
-    document has the chunk before (``again``)."""
+    document has the chunk before (``again``). A row with ``n_chunks`` above 1 stands for
+    that many equal chunks in a row."""
     return (docs.select(document_order().alias("place"), "text")
             .mapInArrow(_hash_chunks, _PRINTS))
 
@@ -104,7 +127,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
             .withColumn("run", F.sum("opens").over(by_place))
             .groupBy("place", "run")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                 F.count(F.lit(1)).alias("n_chunks"), F.min("first_place").alias("first_place"))
+                 F.sum("n_chunks").alias("n_chunks"), F.min("first_place").alias("first_place"))
             .where(F.col("stop") - F.col("start") >= min_bytes)
             .select(F.when(F.col("place") != LAST, F.col("place")).alias("doc_id"), "start", "stop",
                     "n_chunks",

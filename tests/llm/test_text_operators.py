@@ -129,6 +129,24 @@ def test_repeated_passages_are_found_wherever_they_stand(spark):
         assert texts[r.doc_id].encode()[r.start:r.stop].decode() in passage
 
 
+@pytest.mark.parametrize("phrase", ["and", "the", "der", "a b c", "one two three four five six seven"])
+def test_repetitive_passages_are_found_in_other_surroundings(spark, phrase):
+    run = " ".join([phrase] * 60)
+    rows = [(i, f"{prose(10 + i, 40 + i)} {run} {prose(20 + i, 30)}") for i in (1, 2)]
+    # What a document repeats of itself is reported too, so the copy must come from the first one.
+    first = [r for r in chunk_dedup.repeated_passages(docs(spark, rows)).collect() if r.doc_id == 2]
+    assert [r.first_doc_id for r in first] == [1]
+    text = rows[1][1].encode()[first[0].start:first[0].stop].decode()
+    assert text in run and len(text) >= len(run) - 100
+
+
+def test_long_repetitions_take_few_rows(spark):
+    rows = docs(spark, [(1, "and " * 5000), (2, "x " + "and " * 5000)])
+    assert chunk_dedup.text_chunks(rows).count() < 20
+    found = {r.doc_id: r for r in chunk_dedup.repeated_passages(rows).collect()}
+    assert set(found) == {1, 2} and all(r.stop - r.start > 19_900 and r.n_chunks > 1000 for r in found.values())
+
+
 def test_cut_passages_keeps_characters_whole():
     assert chunk_dedup.cut_passages("aéb", [(0, 2)]) == "éb"
     assert chunk_dedup.cut_passages("abcdef", [(1, 2), (3, 5)]) == "acf"
