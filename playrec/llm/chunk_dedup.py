@@ -10,8 +10,9 @@ corpus, and runs of neighbouring repeated chunks are the repeated passages.
 
 Defined cases: null and empty texts have no passages; the first occurrence in doc_id order
 is never reported, later ones within the same document are; rows that share a doc_id count
-as one document and are never each other's copies; rows without a doc_id come last and are
-reported with a null doc_id. Only doc_id and text are read, so other columns can't clash.
+as one document and are never each other's copies, but each of their texts has its own
+passages, equal ones once; rows without a doc_id come last and are reported with a null
+doc_id. Only doc_id and text are read, so other columns can't clash.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ MIN_CHUNK = REACH - 1
 # Repeats shorter than this (stock phrases, a licence line) are ordinary text.
 MIN_PASSAGE = 100
 
-_PRINTS = "place bigint, start int, stop int, digest bigint, again boolean, n_chunks int"
+_PRINTS = "place bigint, text_hash bigint, start int, stop int, digest bigint, again boolean, n_chunks int"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -84,6 +85,8 @@ def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         view = memoryview(data)
         digests = np.array([xxhash.xxh3_64_intdigest(view[a:b])
                             for a, b in zip(starts.tolist(), stops.tolist())], np.uint64).view(np.int64)
+        texts = np.array([xxhash.xxh3_64_intdigest(view[a:b])
+                          for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], np.uint64).view(np.int64)
         order = np.lexsort((starts, digests, owner))
         same = (np.diff(digests[order]) == 0) & (np.diff(owner[order]) == 0)
         again = np.zeros(len(order), bool)
@@ -97,16 +100,16 @@ def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, stops = starts[first], stops[first + n_chunks - 1]
         owner, digests, again = owner[first], digests[first], again[first]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("place").take(pa.array(owner)),
+            [batch.column("place").take(pa.array(owner)), pa.array(texts[owner]),
              pa.array((starts - offsets[owner]).astype(np.int32)),
              pa.array((stops - offsets[owner]).astype(np.int32)),
              pa.array(digests), pa.array(again), pa.array(n_chunks.astype(np.int32))],
-            names=["place", "start", "stop", "digest", "again", "n_chunks"])
+            names=["place", "text_hash", "start", "stop", "digest", "again", "n_chunks"])
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """A row per chunk: document (``place``), byte range, digest, and whether the same
-    document has the chunk before (``again``). A row with ``n_chunks`` above 1 stands for
+    """A row per chunk: document (``place``), hash of the whole text, byte range, digest, and
+    whether the same text has the chunk before (``again``). A row with ``n_chunks`` above 1 stands for
     that many equal chunks in a row."""
     return (docs.select(document_order().alias("place"), "text")
             .mapInArrow(_hash_chunks, _PRINTS))
@@ -120,14 +123,16 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE) -> DataFram
     A 64-bit digest is enough: two different chunks that share one by chance are too short
     to make a passage.
     """
-    by_place = Window.partitionBy("place").orderBy("start")
-    opens = F.coalesce(F.lag("stop").over(by_place) != F.col("start"), F.lit(True))
+    # Equal rows have equal chunks, which follow each other here and count once.
+    by_text = Window.partitionBy("place", "text_hash").orderBy("start")
+    new = F.coalesce(F.lag("start").over(by_text) != F.col("start"), F.lit(True))
+    opens = new & F.coalesce(F.lag("stop").over(by_text) != F.col("start"), F.lit(True))
     return (later_occurrences(text_chunks(docs), ["digest"])
-            .withColumn("opens", opens.cast("int"))
-            .withColumn("run", F.sum("opens").over(by_place))
-            .groupBy("place", "run")
+            .withColumns({"new": new.cast("int"), "opens": opens.cast("int")})
+            .withColumn("run", F.sum("opens").over(by_text))
+            .groupBy("place", "text_hash", "run")
             .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
-                 F.sum("n_chunks").alias("n_chunks"), F.min("first_place").alias("first_place"))
+                 F.sum(F.col("new") * F.col("n_chunks")).alias("n_chunks"), F.min("first_place").alias("first_place"))
             .where(F.col("stop") - F.col("start") >= min_bytes)
             .select(F.when(F.col("place") != LAST, F.col("place")).alias("doc_id"), "start", "stop",
                     "n_chunks",

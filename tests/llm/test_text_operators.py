@@ -147,6 +147,16 @@ def test_long_repetitions_take_few_rows(spark):
     assert set(found) == {1, 2} and all(r.stop - r.start > 19_900 and r.n_chunks > 1000 for r in found.values())
 
 
+def test_rows_that_share_an_id_each_have_their_passages(spark):
+    passage = prose(1, 60)
+    once = [(1, passage), (2, "x " + passage), (None, "y " + passage)]
+    more = [(2, "x " + passage), (2, prose(5, 9) + passage), (None, "y " + passage), (None, prose(6, 7) + passage)]
+    single, repeated = (chunk_dedup.repeated_passages(docs(spark, rows)).collect() for rows in (once, once + more))
+    assert {r.doc_id for r in single} == {2, None} and len(single) == 2
+    assert len(repeated) == 4 and set(single) < set(repeated)
+    assert {r.first_doc_id for r in repeated} == {1}
+
+
 def test_cut_passages_keeps_characters_whole():
     assert chunk_dedup.cut_passages("aéb", [(0, 2)]) == "éb"
     assert chunk_dedup.cut_passages("abcdef", [(1, 2), (3, 5)]) == "acf"
