@@ -3,9 +3,9 @@
 1. k-means over all corpus vectors splits them into about sqrt(n) cells. It starts from
    vectors chosen by a hash of their ids, and adds vectors up as scaled integers, so the
    cells do not depend on how the rows are partitioned.
-2. Each query probes its nearest cells: the share ``probe_share`` of all cells, and at
-   least enough to hold k vectors. A larger share finds more of the true neighbours. The
-   default suits vectors without clusters; clustered ones need far less.
+2. Each query probes its nearest cells: as many as find the share ``RECALL`` of the true
+   neighbours of a sample of queries, which the exact search gives; at least the share
+   ``probe_share`` of all cells, and enough to hold k vectors.
 3. A query meets only the corpus vectors of its probed cells, in block pairs as
    in the exact search. Cells, and the queries that probe them, are split into
    blocks of bounded size, so a cell holding a third of all vectors (or probed by
@@ -35,6 +35,8 @@ ITERATIONS = 10
 # Beyond this multiple of the largest value among the starting vectors, a value counts as
 # that much in a cell's mean, which keeps the integer sums within 64 bits.
 OUTLIER = 1024
+# The share of true neighbours to find, measured on so many queries.
+RECALL, SAMPLE = 0.95, 500
 
 
 def _stacked(vectors: pd.Series) -> np.ndarray:
@@ -131,6 +133,27 @@ def _probes(centers: np.ndarray, sizes: np.ndarray, n_probe: int, k: int):
     return run
 
 
+def _cells_to_probe(queries: DataFrame, corpus_cells: DataFrame, centers: np.ndarray, k: int,
+                    seed: int) -> int:
+    """How many of its nearest cells a query must probe to find ``RECALL`` of its true
+    neighbours, measured on queries chosen by a hash of their ids."""
+    sample = (queries.select("player_id", "embedding")
+              .orderBy(F.xxhash64("player_id", F.lit(seed)), "player_id", "embedding").limit(SAMPLE).toPandas())
+    if not len(sample):
+        return 1
+    asked = queries.sparkSession.createDataFrame(
+        list(zip(sample["player_id"].tolist(), map(list, sample["embedding"]))),
+        queries.select("player_id", "embedding").schema)
+    true = (knn_exact(asked, corpus_cells.select("player_id", "embedding"), k)
+            .join(corpus_cells.select(F.col("player_id").alias("neighbor_id"), "cell"), "neighbor_id")
+            .select("player_id", "cell").toPandas())
+    # The place of each cell in each query's order.
+    places = np.argsort(_cell_order(_stacked(sample["embedding"]), centers), axis=1)
+    row = pd.Series(np.arange(len(sample)), sample["player_id"]).groupby(level=0).first()
+    needed = np.sort(places[row[true["player_id"]].to_numpy(), true["cell"].to_numpy()]) + 1
+    return int(needed[math.ceil(RECALL * len(needed)) - 1])
+
+
 def _written(df: DataFrame, run: str, name: str) -> DataFrame:
     """Write an intermediate table once; later steps read it instead of recomputing."""
     path = posixpath.join(run, name)
@@ -162,7 +185,8 @@ def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, probe_share: flo
     sizes = {r["cell"]: r["count"] for r in corpus_cells.groupBy("cell").count().collect()}
     size_arr = np.asarray([sizes.get(i, 0) for i in range(len(centers))])
 
-    n_probe = max(1, math.ceil(probe_share * len(centers)))
+    n_probe = max(math.ceil(probe_share * len(centers)),
+                  _cells_to_probe(queries, corpus_cells, centers, k, seed))
 
     parallelism = spark.sparkContext.defaultParallelism
     spread = queries.select("player_id", "embedding")

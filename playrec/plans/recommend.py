@@ -263,7 +263,8 @@ def _approximate_neighbors(spark: SparkSession, data_dir: str):
 
 
 def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate top-10 neighbours, calibrated to find 95% of the exact ones."""
+    """Approximate top-10 neighbours, calibrated on a sample of players to find 95% of the
+    exact ones."""
     knn, _, settings = _approximate_neighbors(spark, data_dir)
     print(f"approximate neighbours: {settings}")
     return knn

@@ -124,6 +124,14 @@ def test_approximate_search_finds_most_exact_neighbours(spark):
     assert 1 <= settings["n_probe"] <= settings["n_cells"]
 
 
+def test_approximate_search_probes_more_cells_where_few_miss_neighbours(spark):
+    points = np.random.default_rng(6).normal(size=(700, 30)).astype(np.float32)
+    vectors = builders.vectors(spark, list(enumerate(points.tolist())))
+    exact = {(r[0], r[2]) for r in knn_exact(vectors, vectors, 10).collect()}
+    found = {(r[0], r[2]) for r in knn_ivf(vectors, vectors, 10, probe_share=0.1)[0].collect()}
+    assert len(found & exact) / len(exact) >= 0.9
+
+
 def test_approximate_search_does_not_depend_on_partitioning(spark):
     points = np.random.default_rng(5).normal(size=(400, 8)).astype(np.float32)
     vectors = builders.vectors(spark, list(enumerate(points.tolist())))
