@@ -7,8 +7,8 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playrec.llm import (bpe, chunk_dedup, graph_search, line_dedup, norm_search, quality,
-                         shard_tree, simhash, source_mix, token_files)
+from playrec.llm import (bpe, chunk_dedup, collocations, graph_search, line_dedup, norm_search,
+                         quality, sentence_pieces, shard_tree, simhash, source_mix, token_files)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -94,3 +94,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector the twenty nearest others that the index finds."""
     vectors = read(spark, data_dir, "embeddings")
     return graph_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document to sentence pieces, decode it again, and give digests of both."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return sentence_pieces.decode_pieces(sentence_pieces.encode_pieces(docs)).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's first 2000 phrases of two or three words that belong together."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
