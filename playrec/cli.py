@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from playrec.plans import extract, model, pipeline, recommend, stores, upsert
+from playrec.plans import campaigns, extract, model, pipeline, recommend, stores, upsert
 
 JOBS = {
     "player_game_party": extract.player_game_party,
@@ -36,6 +36,7 @@ JOBS = {
     "late_load_profile": extract.late_load_profile,
     "provider_revenue_share": extract.provider_revenue_share,
     "lapsed_players": extract.lapsed_players,
+    "replayed_plays": extract.replayed_plays,
     "invalid_vectors": recommend.invalid_vectors,
     "index_players": recommend.index_players,
     "neighbor_corpus": recommend.neighbor_corpus,
@@ -63,8 +64,16 @@ JOBS = {
     "train_ggr_model": model.train_ggr_model,
     "train_multi_epoch": model.train_multi_epoch,
     "embed_players": model.embed_players,
+    "ggr_model_holdout": model.ggr_model_holdout,
+    "player_segments": campaigns.player_segments,
+    "fallback_recommendations": campaigns.fallback_recommendations,
+    "operator_recommendation_feed": campaigns.operator_recommendation_feed,
+    "recommendation_changes": campaigns.recommendation_changes,
+    "games_played_together": campaigns.games_played_together,
+    "first_party_entry_games": campaigns.first_party_entry_games,
     "extract_tables": pipeline.extract_tables,
     "recommend_from_warehouse": pipeline.recommend_from_warehouse,
+    "rerun_on_new_plays": pipeline.rerun_on_new_plays,
     "player_features_csv_roundtrip": stores.player_features_csv_roundtrip,
     "game_list_text_roundtrip": stores.game_list_text_roundtrip,
     "embedding_store_roundtrip": stores.embedding_store_roundtrip,

@@ -9,7 +9,7 @@ Skewed keys (a hot game, a house test account) only meet partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrec.functions.party import FIRST_PARTY, is_first_party, normalize_party
@@ -197,17 +197,43 @@ def example_players(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("player_id").isNotNull()).select("player_id").distinct()
 
 
+def calendar_day(date_id: Column) -> Column:
+    """The date that a yyyymmdd number names, NULL if it names none."""
+    digits = date_id.cast("string")
+    return F.when(F.length(digits) == 8, F.try_to_date(digits, "yyyyMMdd"))
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+
+
+def count_copies(plays: DataFrame) -> DataFrame:
+    """Distinct rows of ``plays`` with ``copies``, how often each occurs. NULL equals NULL, text is
+    compared exactly. Copies are counted before rows are shuffled."""
+    return plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def replay_report(counted: DataFrame) -> DataFrame:
+    """Per load day (UTC): rows kept (one of each) and removed (the other copies), and the turnover
+    and revenue of the removed ones."""
+    more = (F.col("copies") - 1).cast("decimal(9,0)")
+    amount = lambda column: F.sum(more * F.coalesce(column, F.lit(0)))
+    return (counted.groupBy(utc_day(F.col("loaded_at")).alias("load_date"))
+            .agg(F.count(F.lit(1)).alias("rows_kept"), F.sum(F.col("copies") - 1).alias("rows_removed"),
+                 amount("turnover").cast("decimal(28,2)").alias("turnover_removed"),
+                 amount("ggr").cast("decimal(28,4)").alias("ggr_removed")))
+
 
 def late_load_profile(fact: DataFrame, late_days: int = 2) -> DataFrame:
     """Per load day (UTC): plays loaded, plays loaded ``late_days`` or more days after their
     play day, the late plays' revenue, and the greatest delay in days.
 
     The load day comes from the instant itself, not the session time zone; a play with
-    no play day is never late.
+    no play day, or one that is no calendar day, is never late.
     """
-    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86400))
-                                     .cast("int"))
-    play_day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    load_day = utc_day(F.col("loaded_at"))
+    play_day = calendar_day(F.col("date_id"))
     delay = F.datediff(load_day, play_day)
     late = delay >= F.lit(late_days)
     return (fact.select(load_day.alias("load_date"), delay.alias("_delay"), late.alias("_late"),
@@ -247,9 +273,7 @@ def lapsed_players(fact: DataFrame) -> DataFrame:
     A ``date_id`` that is no calendar day (yyyymmdd) is no play day; players without one
     get NULLs. One value, the last day of all, is joined to the players.
     """
-    digits = F.col("date_id").cast("string")
-    day = F.when(F.length(digits) == 8, F.try_to_date(digits, "yyyyMMdd"))
-    days = fact.select("player_id", day.alias("day"))
+    days = fact.select("player_id", calendar_day(F.col("date_id")).alias("day"))
     last = days.agg(F.max("day").alias("last_day"))
     return (days.filter(F.col("player_id").isNotNull())
             .groupBy("player_id").agg(F.max("day").alias("last_play_date"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playrec.operators import extract as ops
 from playrec.sources import schemas
 from playrec.sources.store import read_stored, write_table
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import fresh_path
+from playrec.workspace import fresh_path, saved_path, written
 
 # Games with some dim_game row whose provider's label contains 1st, any case.
 FIRST_PARTY_GAMES_CTE = """
@@ -309,3 +310,26 @@ FROM days WHERE player_id IS NOT NULL GROUP BY player_id
 def lapsed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long ago each player last played, to recommend to active players only."""
     return ops.lapsed_players(Warehouse(spark, data_dir).fact_play)
+
+
+REPLAYED_PLAYS_SQL = """
+WITH counted AS (
+  SELECT *, count(*) AS copies FROM fact_play GROUP BY ALL)
+SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date, count(*) AS rows_kept,
+       sum(copies - 1)::BIGINT AS rows_removed,
+       sum((copies - 1) * coalesce(turnover, 0))::DECIMAL(28,2) AS turnover_removed,
+       sum((copies - 1) * coalesce(ggr, 0))::DECIMAL(28,4) AS ggr_removed
+FROM counted GROUP BY 1
+"""
+
+
+def replayed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the copies that replayed loads stored, and report what they overstated per load day.
+
+    Saves ``plays``, one copy of each, and ``replayed``, every removed copy."""
+    counted = written(ops.count_copies(Warehouse(spark, data_dir).fact_play), "counted-plays")
+    place = lambda name: saved_path(spark, data_dir, "replayed_plays", name)
+    write_table(counted.drop("copies"), place("plays"), schemas.FACT_PLAY)
+    removed = counted.where("copies > 1").withColumn("copy", F.explode(F.sequence(F.lit(2), F.col("copies"))))
+    write_table(removed, place("replayed"), schemas.FACT_PLAY)
+    return ops.replay_report(counted)

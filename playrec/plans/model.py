@@ -13,7 +13,7 @@ from playrec.operators.recommend import valid_vectors
 from playrec.operators.training import TrainConfig, Trainer
 from playrec.sources.store import load_embeddings, save_embeddings
 from playrec.sources.warehouse import Warehouse
-from playrec.workspace import fresh_path, job_path
+from playrec.workspace import fresh_path, job_path, written
 
 BATCH_SIZE = 10_000
 
@@ -75,7 +75,7 @@ FROM examples e JOIN valid v USING (player_id)
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = valid_vectors(Warehouse(spark, data_dir).player_vectors)
-    return mdl.model_inputs(_examples(spark, data_dir), vectors)
+    return mdl.model_inputs(_examples(spark, data_dir), vectors).select("player_id", "input")
 
 
 def init_embeddings(spark: SparkSession, data_dir: str, dim: int = 50,
@@ -95,7 +95,7 @@ FROM (SELECT DISTINCT player_id FROM fact_play WHERE player_id IS NOT NULL)
 
 def assign_batches(spark: SparkSession, data_dir: str,
                    batch_size: int = BATCH_SIZE) -> DataFrame:
-    players = ops.example_players(Warehouse(spark, data_dir).fact_play)
+    players = written(ops.example_players(Warehouse(spark, data_dir).fact_play), "players")
     return batches_of(players, batch_size).select("player_id", "position", "batch_id")
 
 
@@ -113,7 +113,7 @@ SELECT avg(batch_loss) AS loss, count(*) AS n_batches FROM per_batch
 def epoch_loss(spark: SparkSession, data_dir: str, prediction: float = 0.0,
                batch_size: int = BATCH_SIZE) -> DataFrame:
     """Loss of a constant prediction, reported the way training reports it."""
-    batched = batches_of(_examples(spark, data_dir), batch_size)
+    batched = batches_of(written(_examples(spark, data_dir), "examples"), batch_size)
     return mdl.batch_mean_loss(batched.withColumn("prediction", F.lit(float(prediction))))
 
 
@@ -187,3 +187,26 @@ def embed_players(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "player_vectors")
     save_embeddings(trainer.vectors(), path)
     return load_embeddings(spark, path)
+
+
+HOLDOUT_FROM = 20220101
+
+
+def ggr_model_holdout(spark: SparkSession, data_dir: str, split_day: int = HOLDOUT_FROM) -> DataFrame:
+    """Train on the plays of days before ``split_day``, then predict the revenue of the days from
+    it on, for players of both parts, with vectors and weights unchanged. One row compares the
+    loss with that of always predicting the earlier players' median revenue."""
+    plays = Warehouse(spark, data_dir).fact_play.where("date_id is not null and player_id is not null")
+    examples = lambda part: written(mdl.training_examples(ops.player_features(part)), "holdout-examples")
+    earlier, later = examples(plays.where(F.col("date_id") < split_day)), examples(plays.where(F.col("date_id") >= split_day))
+    both = later.join(earlier.select("player_id"), "player_id", "left_semi")
+    n_players = both.count()
+    columns = "n_players bigint, model_loss double, constant_loss double"
+    if not n_players:
+        return spark.createDataFrame([(0, None, None)], columns)
+    trainer = _trainer(spark, data_dir, f"before-{split_day}", TrainConfig())
+    weights = trainer.run(earlier)[-1]["theta"]
+    model_loss = mdl.evaluate_model(both, trainer.vectors(), weights, BATCH_SIZE, trainer.cfg.model).first().loss
+    guessed = batches_of(written(both, "holdout-players"), BATCH_SIZE).withColumn(
+        "prediction", F.lit(mdl.exact_median(earlier, "label")))
+    return spark.createDataFrame([(n_players, model_loss, mdl.batch_mean_loss(guessed).first().loss)], columns)

@@ -10,7 +10,7 @@ import hashlib
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -67,3 +67,18 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A folder of its own for a table that a job returns, so that no later call of any job
     replaces what a caller still holds."""
     return work_path(spark, "tables", *parts, uuid.uuid4().hex)
+
+
+def saved_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The lasting place of a job's output for one data folder: every run replaces what the
+    last one saved there, and later sessions find it by the same arguments."""
+    folder = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return work_path(spark, "saved", folder, *parts)
+
+
+def written(df: DataFrame, *name: str) -> DataFrame:
+    """Write ``df`` once and read it back, so that steps which need it several times don't
+    compute it again."""
+    path = fresh_path(df.sparkSession, *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

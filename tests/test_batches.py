@@ -8,7 +8,7 @@ from playrec.operators import extract as ops
 from playrec.operators import rollups
 from playrec.plans.upsert import DAILY_BY_DAY, upsert_from_cutoff
 from playrec.sources import schemas
-from playrec.sources.merged import MergedTable
+from playrec.sources.batches import BatchedTable
 from playrec.streaming.rollups import run_until_caught_up
 from playrec.workspace import work_path
 from tests import builders
@@ -26,7 +26,7 @@ PLAYS = [
 
 
 def _table(spark, rollup, schema):
-    return MergedTable(spark, work_path(spark, "tests", "merged", uuid.uuid4().hex), rollup,
+    return BatchedTable(spark, work_path(spark, "tests", "merged", uuid.uuid4().hex), rollup,
                        schema)
 
 
@@ -45,26 +45,17 @@ def test_upsert_equals_full_build(spark):
     assert _rows(daily) == _rows(ops.daily_play_counts_by_day(fact))
 
 
-def test_retried_merge_counts_once(spark):
+def test_retried_and_later_batches(spark):
     fact = builders.fact(spark, PLAYS)
     table = _table(spark, rollups.PLAYER_FEATURES, schemas.PLAYER_FEATURES)
-    table.merge(fact.filter("loaded_at < '2022-07-01'"), "before")
-    # A merge that failed after writing its batch but before compacting, then retried.
-    table.append(fact.filter("loaded_at >= '2022-07-01'"), "after")
-    table.append(fact.filter("loaded_at >= '2022-07-01'"), "after")
-    table.merge(fact.filter("loaded_at >= '2022-07-01'"), "after")
-    table.merge(fact.filter("loaded_at >= '2022-07-01'"), "after")
+    assert table.read().count() == 0
+    table.put(fact.filter("loaded_at < '2022-07-01'"), "first")
+    # A batch that was cut off, then written again.
+    table.put(fact.filter("loaded_at >= '2022-07-01'").limit(1), "second")
+    table.put(fact.filter("loaded_at >= '2022-07-01'"), "second")
     assert _rows(table.read()) == _rows(ops.player_features(fact))
-
-
-def test_compaction_interrupted_before_commit(spark):
-    fact = builders.fact(spark, PLAYS)
-    table = _table(spark, rollups.PLAYER_FEATURES, schemas.PLAYER_FEATURES)
-    table.merge(fact, "all")
-    # A half-finished next version without its commit row is ignored.
-    fact.limit(1).write.parquet(posixpath.join(table.path, "base", "v=2"))
-    assert _rows(table.read()) == _rows(ops.player_features(fact))
-    assert _rows(table.merge(fact, "all")) == _rows(ops.player_features(fact))
+    table.put(fact, "third")
+    assert _rows(table.read()) == _rows(ops.player_features(fact.union(fact)))
 
 
 def test_stream_restart_gives_the_full_result(spark):
@@ -73,7 +64,7 @@ def test_stream_restart_gives_the_full_result(spark):
     providers = builders.providers(spark, [(1, "1st Party"), (2, "3rd Party")])
     run = work_path(spark, "tests", "stream", uuid.uuid4().hex)
     landing = posixpath.join(run, "landing")
-    table = MergedTable(spark, posixpath.join(run, "table"),
+    table = BatchedTable(spark, posixpath.join(run, "table"),
                         rollups.player_game_lists(games, providers), schemas.GAME_LISTS)
     checkpoint = posixpath.join(run, "checkpoint")
     fact.filter("loaded_at < '2022-07-01'").write.parquet(posixpath.join(landing, "a"))
