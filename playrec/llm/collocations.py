@@ -34,14 +34,16 @@ GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 # A phrase is one number: three word ids of 21 bits, 0 for none.
 WORD_BITS = 21
 FAN = 16
+# Bytes of text that are counted at a time.
+SLICE = 2 << 20
 # Phrases in a leaf before it bursts, and in all of a task's tries before subtrees are written.
 MAX_LEAF = 1 << 17
-MAX_HELD = 1 << 21
+MAX_HELD = 3 << 19
 # Words that a language's ids are given to before they start anew, and bytes of these words.
 MAX_WORDS = 1 << 20
 MAX_WORD_BYTES = 64 << 20
 # Bytes of text for each partition that merges runs.
-MERGE_BYTES = 16 << 20
+MERGE_BYTES = 12 << 20
 
 _RUN = "part int, lang string, n int, words binary, phrases binary"
 _COUNTS = "lang string, phrase string, n_words int, f bigint"
@@ -137,15 +139,15 @@ class LanguageCounts:
         """Count the phrases of ``texts``; yields runs where the ids have to start anew."""
         data, offsets = text_bytes(texts)
         letter = ~GAPS[data]
-        at_text = np.zeros(len(data) + 1, np.int64)
-        np.add.at(at_text, offsets, 1)
         opens = letter.copy()
-        opens[1:] &= ~letter[:-1] | (at_text[1:-1] > 0)
+        opens[1:] &= ~letter[:-1]
+        heads = offsets[:-1][np.diff(offsets) > 0]
+        opens[heads] = letter[heads]
         starts = np.flatnonzero(opens)
         if not len(starts):
             return
-        piece = np.cumsum(BREAKS[data] + at_text[:-1])[starts]
-        ends = np.append((np.cumsum(letter) - 1)[starts], letter.sum()).astype(np.int64)
+        piece = (np.searchsorted(np.flatnonzero(BREAKS[data]), starts) + np.searchsorted(heads, starts, "right"))
+        ends = np.append((np.cumsum(letter, dtype=np.int32) - 1)[starts], letter.sum()).astype(np.int64)
         words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(ends), pa.py_buffer(LOWER[data[letter]])])
         for at in range(0, len(words), MAX_WORDS):
@@ -174,13 +176,16 @@ class LanguageCounts:
             return
         order = np.argsort(phrases)
         phrases, counts = phrases[order], counts[order]
-        places = np.stack([word_at(phrases, i).astype(np.int64) for i in range(3)])
+        places = np.stack([word_at(phrases, i).astype(np.int32) for i in range(3)])
+        del phrases, order
         hashes = np.zeros(len(words), np.uint64)
-        used = np.unique(places)
+        used = np.flatnonzero(np.bincount(places.ravel()))
         hashes[used] = [xxhash.xxh3_64_intdigest(words[i]) for i in used.tolist()]
-        first, second, third = hashes[places]
         # The third word counts with a few bits, so that a very common pair is spread as well.
-        part = (_mix(first + _mix(second + (third & np.uint64(63)))) % np.uint64(self.n_parts)).astype(np.int64)
+        part = hashes[places[2]] & np.uint64(63)
+        for place in places[1::-1]:
+            part = _mix(part + hashes[place])
+        part = (part % np.uint64(self.n_parts)).astype(np.int32)
         order = np.argsort(part, kind="stable")
         cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=self.n_parts))
         codec = pa.Codec("zstd", 1)
@@ -207,7 +212,7 @@ def _count_phrases(n_parts: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, LanguageCounts] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE):
             langs = batch.column("lang").dictionary_encode()
             numbers = langs.indices.to_numpy()
             for i, lang in enumerate(langs.dictionary.to_pylist()):

@@ -77,7 +77,7 @@ def first_occurrences(prints: DataFrame, digest: list[str]) -> DataFrame:
 def later_occurrences(prints: DataFrame, digest: list[str]) -> DataFrame:
     """The rows of ``prints`` whose piece occurred before, with ``first_place``.
 
-    A frequent digest makes a hot key on the left side only, where adaptive execution
-    splits it."""
-    return (prints.join(first_occurrences(prints, digest), digest)
+    A frequent digest makes a hot key on the left side only. Adaptive execution splits it, as
+    the right side is a written table; an aggregate there would keep the key in one task."""
+    return (prints.join(written(first_occurrences(prints, digest), "first-occurrences"), digest)
             .where("again or place > first_place"))

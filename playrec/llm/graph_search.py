@@ -12,7 +12,8 @@ all equally long. Equal vectors share a node, which keeps their lists free for o
 ties go to the smaller vec_id, only the k + 1 smallest ids of a node can ever be an answer.
 
 Defined cases: vectors that are null, empty or zero, or have a null or non-finite
-component, take no part; of vectors of different dimension the shorter counts as filled up
+component, take no part; rows that share a vec_id are one query, that of any of them, but
+each may be found; of vectors of different dimension the shorter counts as filled up
 with zeros; an empty table gives an empty result.
 """
 
@@ -186,7 +187,7 @@ def build_index(vectors: DataFrame, shards: int, k: int) -> DataFrame:
                              "layers": [layers]})
 
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    return written(dealt.groupBy("shard").applyInPandas(build, _INDEX), "graph-index")
+    return written(dealt.repartition(shards, "shard").groupBy("shard").applyInPandas(build, _INDEX), "graph-index")
 
 
 def search_index(index: pd.Series, queries: np.ndarray, query_ids: np.ndarray, k: int) -> Iterator[pd.DataFrame]:
@@ -203,7 +204,7 @@ def search_index(index: pd.Series, queries: np.ndarray, query_ids: np.ndarray, k
     for start in range(0, len(queries), BATCH):
         asked, names = queries[start:start + BATCH], query_ids[start:start + BATCH]
         near = asked.astype(np.float32)
-        nodes, _ = explore(coarse, layers[-1], near, descend(coarse, layers[:-1], near), SEARCH_BEAM)
+        nodes, _ = explore(coarse, layers[-1], near, descend(coarse, layers[:-1], near), max(SEARCH_BEAM, 2 * k))
         row, column = np.nonzero(nodes >= 0)
         node = nodes[row, column]
         scores = np.einsum("nd,nd->n", vectors[node], asked[row])

@@ -86,6 +86,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-(total / np.maximum(n, 1) + self.bias)))
 
 
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in one, two or four bytes each, as the largest needs. Most texts need one."""
+    largest = int(max(counts, default=0))
+    return np.asarray(counts, "<u1" if largest < 1 << 8 else "<u2" if largest < 1 << 16 else "<u4").tobytes()
+
+
 def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
@@ -94,7 +100,7 @@ def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(np.unique(np.concatenate(found), return_counts=True) if found else ([], []))
         yield pa.RecordBatch.from_arrays(
             [batch.column("label"), pa.array([np.asarray(r[0], "<u2").tobytes() for r in rows], pa.binary()),
-             pa.array([np.minimum(r[1], 65535).astype("<u2").tobytes() for r in rows], pa.binary())],
+             pa.array([_narrow(r[1]) for r in rows], pa.binary())],
             ["label", "parts", "counts"])
 
 
@@ -119,7 +125,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, dim: int = 8,
             label, parts, counts = texts[i]
             if not parts:
                 continue
-            parts, counts = np.frombuffer(parts, "<u2"), np.frombuffer(counts, "<u2").astype(np.float32)
+            parts = np.frombuffer(parts, "<u2")
+            counts = np.frombuffer(counts, f"<u{len(counts) // len(parts)}").astype(np.float32)
             now = rate * (1 - step / (epochs * len(texts)))
             mean = counts @ vectors[parts] / counts.sum()
             odds = mean @ output + bias

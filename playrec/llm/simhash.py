@@ -55,14 +55,15 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit integer."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed 64-bit integer."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bits = np.array([fingerprint(t, shingle) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))],
-                                             ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(bits.view(np.int64))],
+                                             ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(of, "doc_id bigint, bits bigint")
+    return (docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
+            .mapInArrow(of, "doc_id bigint, text_hash bigint, bits bigint"))
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:
@@ -179,25 +180,31 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Per document: ``doc_id``, ``bits`` and ``component_id``, the smallest doc_id that is
-    reached over links of at most ``distance`` differing bits."""
+    reached over links of at most ``distance`` differing bits; also ``text_hash``, and ``root``,
+    which documents of one group share."""
     prints = written(fingerprints(docs, shingle), "fingerprints")
     distinct = written(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct")
     reached = connected_components(fingerprint_links(distinct.select("bits"), distance))
     rooted = distinct.join(reached.withColumnRenamed("node", "bits"), "bits")
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    linked = rooted.join(smallest, "root").select("bits", "component_id")
-    known = distinct.join(linked, "bits", "left").select("bits", F.coalesce("component_id", "first").alias("component_id"))
-    return prints.join(known, "bits").select("doc_id", "bits", "component_id")
+    linked = rooted.join(smallest, "root").select("bits", "root", "component_id")
+    # Written, so that adaptive execution can split a fingerprint that very many documents have.
+    known = written(distinct.join(linked, "bits", "left").select(
+        "bits", F.coalesce("root", "bits").alias("root"), F.coalesce("component_id", "first").alias("component_id")), "known")
+    return prints.join(known, "bits").select("doc_id", "bits", "component_id", "text_hash", "root")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, that of the smallest
-    doc_id; of rows that share a doc_id one stays. Rows without a doc_id stay, equal texts
-    among them once."""
-    kept = (near_duplicates(docs, shingle, distance).where("doc_id is not null").groupBy("doc_id")
-            .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n_rows"))
-            .where("doc_id = component_id"))
-    alone = docs.join(kept.where("n_rows = 1"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("n_rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
-    return alone.select(*docs.columns).union(repeated.select(*docs.columns)).union(unnamed)
+    """``docs`` with one row of each group of near duplicates: that of the smallest doc_id, and of
+    different texts with this doc_id the one of the smallest hash. Rows without a doc_id come last."""
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    kept = (near_duplicates(docs, shingle, distance).groupBy("root")
+            .agg(F.min(first).alias("first")).select("first.*"))
+    counted = docs.groupBy("doc_id", F.xxhash64("text").alias("text_hash")).count().where("count > 1")
+    same = lambda left, right: left["own_id"].eqNullSafe(right["doc_id"]) & (left["own_hash"] == right["text_hash"])
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("bigint").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    chosen = rows.join(kept, same(rows, kept), "left_semi")
+    # Only equal rows can be left several times; they are few, and one of them stays.
+    alone = chosen.join(counted, same(chosen, counted), "left_anti")
+    repeated = chosen.join(counted, same(chosen, counted), "left_semi").dropDuplicates(["own_id", "own_hash"])
+    return alone.union(repeated).select("doc.*")

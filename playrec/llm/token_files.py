@@ -27,19 +27,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playrec.llm import elias_fano
 from playrec.llm.common import new_folder, slices, written
-from playrec.llm.word_pieces import SPECIAL, PieceCutter, remembering, tokenizer_file
+from playrec.llm.word_pieces import LONGEST, SPECIAL, PieceCutter, remembering, tokenizer_file
 
 MAGIC = b"TOKS0001"
 KNOWN_WORDS = 500_000
+# Documents of a file, which bounds what its writer and reader hold besides a stretch of ids.
+FILE_DOCS = 200_000
+# Tasks that read files at most; beyond it a task reads several.
+MAX_TASKS = 20_000
 _HEAD = "<8sB"
 _TAIL = "<qQQQ"
-_FILES = "path string, smallest bigint, n_docs bigint, n_ids bigint"
+_FILES = "path string, smallest bigint, part int, turn int, n_docs bigint, n_ids bigint"
 
 
 def _open(path: str, write: bool = False):
@@ -72,9 +77,12 @@ def library_encoder(path: str):
                 continue
             parts = []
             for piece in (text.lower(),) if word.isalpha() else cut(text):
-                if piece not in known:
-                    known[piece] = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
-                parts.append(known[piece])
+                coded = known.get(piece)
+                if coded is None:
+                    coded = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
+                    if len(piece) <= LONGEST:
+                        known[piece] = coded
+                parts.append(coded)
             yield b"".join(parts)
 
     return remembering(encode, KNOWN_WORDS), tokenizer.get_vocab_size()
@@ -85,7 +93,27 @@ def _write_files(folder: str, vocabulary: str, end_id: int):
         encode, size = library_encoder(vocabulary)
         width = 2 if max(size, end_id + 1) <= 1 << 16 else 4
         end, out, path, doc_ids, counts = np.array([end_id], "<u4").tobytes(), None, "", [], []
+
+        def finish() -> pa.RecordBatch:
+            given = np.array([d for d in doc_ids if d is not None], np.int64)
+            first = int(given[0]) if len(given) else 0
+            bounds = np.cumsum([0, *counts])
+            parts = [elias_fano.encode(given - first), elias_fano.encode(bounds)]
+            for part in parts:
+                out.write(part)
+            out.write(struct.pack(_TAIL, first, len(doc_ids) - len(given), *map(len, parts)))
+            out.close()
+            return pa.RecordBatch.from_pydict({
+                "path": [path], "smallest": pa.array(doc_ids[:1], pa.int64()), "part": [TaskContext.get().partitionId()],
+                "turn": [turn], "n_docs": [len(doc_ids)], "n_ids": [int(bounds[-1])]},
+                pa.schema([("path", pa.string()), ("smallest", pa.int64()), ("part", pa.int32()), ("turn", pa.int32()),
+                           ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
+
+        turn = 0
         for batch in slices(batches):
+            if out is not None and len(doc_ids) + batch.num_rows > FILE_DOCS:
+                yield finish()
+                out, doc_ids, counts, turn = None, [], [], turn + 1
             if out is None:
                 path = f"{folder}/{uuid.uuid4().hex}.tok"
                 out = _open(path, write=True)
@@ -95,19 +123,8 @@ def _write_files(folder: str, vocabulary: str, end_id: int):
                 out.write(ids.astype(f"<u{width}").tobytes())
                 counts.append(len(ids))
             doc_ids += batch.column("doc_id").to_pylist()
-        if out is None:
-            return
-        given = np.array([d for d in doc_ids if d is not None], np.int64)
-        first = int(given[0]) if len(given) else 0
-        bounds = np.cumsum([0, *counts])
-        parts = [elias_fano.encode(given - first), elias_fano.encode(bounds)]
-        for part in parts:
-            out.write(part)
-        out.write(struct.pack(_TAIL, first, len(doc_ids) - len(given), *map(len, parts)))
-        out.close()
-        yield pa.RecordBatch.from_pydict({
-            "path": [path], "smallest": pa.array(doc_ids[:1], pa.int64()),
-            "n_docs": [len(doc_ids)], "n_ids": [int(bounds[-1])]})
+        if out is not None:
+            yield finish()
 
     return write
 
@@ -120,7 +137,8 @@ def write_token_files(docs: DataFrame, vocabulary: str | None = None, end_id: in
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     files = written(ordered.mapInArrow(
         _write_files(folder, tokenizer_file(vocabulary), end_id), _FILES), "token-files")
-    before = (Window.orderBy(F.col("smallest").asc_nulls_first())
+    # Partitions are ranges of doc_ids, and a partition's files follow each other.
+    before = (Window.orderBy("part", "turn")
               .rowsBetween(Window.unboundedPreceding, -1))
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
@@ -167,5 +185,6 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_files(files: DataFrame) -> DataFrame:
     """Documents of the files: ``doc_id``, ``start`` (ids of all documents before),
     ``n_tokens`` and ``ids`` (little-endian 32-bit integers)."""
-    return (files.select("path", "start").repartition("path")
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count())
+    return (files.select("path", "start").repartition(min(tasks, MAX_TASKS), "path")
             .mapInArrow(_read_files, "doc_id bigint, start bigint, n_tokens bigint, ids binary"))

@@ -16,8 +16,10 @@ SPECIAL = "<|"
 # Latin letters, digits and marks that no normal form changes and none of which is a space.
 _PLAIN = regex.compile(r"[\x21-\x7E\xA1-\xAC\xAE-\u024F]+")
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Entries a task remembers before it starts afresh, which bounds its memory.
+# Entries a task remembers before it starts afresh. Longer words, such as whole paragraphs of text
+# without spaces, are not remembered; both together bound its memory.
 REMEMBERED = 200_000
+LONGEST = 64
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -68,6 +70,10 @@ def remembering(encode: Callable[[list[bytes]], Iterable[bytes]],
             known.clear()
         new = [word for word in distinct if word not in known]
         known.update(zip(new, encode(new)))
-        return [b"".join(map(known.__getitem__, (text or "").encode().split())) for text in texts]
+        coded = [b"".join(map(known.__getitem__, (text or "").encode().split())) for text in texts]
+        for word in new:
+            if len(word) > LONGEST:
+                del known[word]
+        return coded
 
     return of

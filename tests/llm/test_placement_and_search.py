@@ -75,15 +75,34 @@ def test_mix_meets_its_targets(spark):
     assert Counter(map(tuple, again)) == Counter(map(tuple, mixed))
 
 
-def test_quotas_go_to_the_highest_quotients(spark):
-    claims = [530.0, 470.0, 121.0, 64.0, 15.0, 3.0, 0.0]
-    cells = spark.createDataFrame([("s", i, 10_000, c * 10) for i, c in enumerate(claims)],
-                                  "source string, cell int, cell_size bigint, entitled double")
-    seats = dict.fromkeys(range(len(claims)), 0)
-    for _ in range(round(sum(claims))):
+def plain_quotas(claims):
+    """Seat after seat to the highest quotient, the first of equal ones."""
+    seats = dict.fromkeys(claims, 0)
+    for _ in range(round(sum(claims.values()))):
         seats[max(seats, key=lambda i: (claims[i] / (2 * seats[i] + 1), -i))] += 1
-    found = {r.cell: r.quota for r in source_mix.apportion(cells, 10).collect()}
-    assert found == {i: n for i, n in seats.items() if claims[i]}
+    return {i: n for i, n in seats.items() if claims[i]}
+
+
+def test_quotas_go_to_the_highest_quotients(spark):
+    claims = dict(enumerate([530.0, 470.0, 121.0, 64.0, 15.0, 3.0, 0.0]))
+    cells = spark.createDataFrame([(s, i, c * (1 + s)) for s in (0, 1) for i, c in claims.items()],
+                                  "source int, cell int, claim double")
+    found = {(r.source, r.cell): r.quota for r in source_mix.apportion(cells, "cell", ["source"]).collect()}
+    assert found == {(s, i): n for s in (0, 1) for i, n in plain_quotas({i: c * (1 + s) for i, c in claims.items()}).items()}
+
+
+def test_small_sources_get_their_words_and_documents(spark):
+    rows = [(i, "one two three", "tiny") for i in range(12)] + [(100 + i, "w " * 900, "long") for i in range(9)]
+    rows += [(1000 + i, "w " * 40, "big") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = source_mix.mix_sources(docs, [3, 1, 2]).collect()
+    for source in ("tiny", "long", "big"):
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.02 * own[0].target
+        # Whole documents add up to the same share.
+        assert abs(sum(r.copies for r in own) - sum(r.taken / r.size for r in own)) <= 1
+    assert sum(r.taken for r in mixed if r.source == "tiny") == 72
+    assert source_mix.take_mixed(docs, [3, 1, 2]).count() == sum(r.copies for r in mixed)
 
 
 VECTORS = "vec_id bigint, embedding array<double>, stripe string"

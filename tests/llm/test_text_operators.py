@@ -186,6 +186,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(d for d in kept if d is not None) == sorted({e[2] for e in expected})
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b = prose(1, 300), prose(2, 300)
+    rows = [(1, a), (1, b), (1, a), (2, b), (3, a + " end"), (None, b), (None, prose(3, 50)), (None, None)]
+    kept = simhash.keep_one_of_each(docs(spark, rows))
+    assert kept.columns == docs(spark, []).columns
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == sorted(
+        [("1", a), ("1", b), ("None", prose(3, 50)), ("None", "")])
+
+
 @pytest.mark.parametrize("max_group", [20_000, 40])
 def test_fingerprint_links_connect_chains(spark, monkeypatch, max_group):
     monkeypatch.setattr(simhash, "MAX_GROUP", max_group)
