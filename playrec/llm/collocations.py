@@ -35,10 +35,10 @@ GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 WORD_BITS = 21
 FAN = 16
 # Bytes of text that are counted at a time.
-SLICE = 2 << 20
+SLICE = 1 << 20
 # Phrases in a leaf before it bursts, and in all of a task's tries before subtrees are written.
 MAX_LEAF = 1 << 17
-MAX_HELD = 3 << 19
+MAX_HELD = 1 << 20
 # Words that a language's ids are given to before they start anew, and bytes of these words.
 MAX_WORDS = 1 << 20
 MAX_WORD_BYTES = 64 << 20
