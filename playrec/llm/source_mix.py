@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from playrec.llm.common import written
 
 WORD = r"[^\x20\x09-\x0D]+"
-CELL_ROWS = 50_000
+CELL_ROWS = 5_000
 BLOCK_WORDS = 16
 
 
