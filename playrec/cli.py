@@ -64,6 +64,7 @@ JOBS = {
     "train_ggr_model": model.train_ggr_model,
     "train_multi_epoch": model.train_multi_epoch,
     "embed_players": model.embed_players,
+    "embed_new_players": model.embed_new_players,
     "ggr_model_holdout": model.ggr_model_holdout,
     "player_segments": campaigns.player_segments,
     "fallback_recommendations": campaigns.fallback_recommendations,

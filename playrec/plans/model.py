@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from playrec.operators import model as mdl
 from playrec.operators.indexing import assign_batches as batches_of
 from playrec.operators.recommend import valid_vectors
 from playrec.operators.training import TrainConfig, Trainer
+from playrec.plans.upsert import DEFAULT_CUTOFF, instant
 from playrec.sources.store import load_embeddings, save_embeddings
 from playrec.sources.warehouse import Warehouse
 from playrec.workspace import fresh_path, job_path, written
@@ -210,3 +213,28 @@ def ggr_model_holdout(spark: SparkSession, data_dir: str, split_day: int = HOLDO
     guessed = batches_of(written(both, "holdout-players"), BATCH_SIZE).withColumn(
         "prediction", F.lit(mdl.exact_median(earlier, "label")))
     return spark.createDataFrame([(n_players, model_loss, mdl.batch_mean_loss(guessed).first().loss)], columns)
+
+
+def embed_new_players(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Vectors for players who appeared since the last training, learned from their own plays under
+    its unchanged weights; all earlier vectors stay as they are. (player_id, embedding, is_new)."""
+    plays = Warehouse(spark, data_dir).fact_play.where("player_id is not null")
+    known = plays.where(F.col("loaded_at") < instant(cutoff))
+    stamp = f"{cutoff.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    old = written(mdl.training_examples(ops.player_features(known)), "known-examples")
+    new = written(mdl.training_examples(ops.player_features(
+        plays.join(old.select("player_id"), "player_id", "left_anti"))), "new-examples")
+    path, cfg, weights = fresh_path(spark, "all_player_vectors"), TrainConfig(), None
+    spark.createDataFrame([], "player_id bigint, embedding array<float>, is_new boolean").write.parquet(path)
+    for name, examples, is_new in ((f"known-{stamp}", old, False), (f"new-{stamp}", new, True)):
+        if examples.isEmpty():
+            continue
+        trainer = Trainer(spark, job_path(spark, data_dir, "training", name, cfg.fingerprint()), cfg, weights)
+        last = trainer.run(examples)[-1]
+        weights = weights or last["theta"]
+        vectors = trainer.vectors()
+        vectors.withColumn("is_new", F.lit(is_new)).write.mode("append").parquet(path)
+        if is_new:
+            after = mdl.evaluate_model(examples, vectors, weights, cfg.batch_size, cfg.model).first().loss
+            print(f"new players: mean absolute error {last['train_loss']:.6f} before learning, {after:.6f} after")
+    return spark.read.parquet(path)

@@ -1,8 +1,7 @@
 """Segments, campaign recommendations, replayed plays and saved results."""
 
+import datetime as dt
 import math
-import os
-import posixpath
 import statistics
 
 import numpy as np
@@ -149,3 +148,15 @@ def test_holdout(spark, sf0001):
     assert first[0].n_players == n_players < 10_000 and first[0].constant_loss == pytest.approx(constant)
     assert math.isfinite(first[0].model_loss) and first[0].model_loss >= 0
     assert model.ggr_model_holdout(spark, sf0001, 1).first().model_loss is None
+
+
+def test_new_players_leave_earlier_vectors_alone(spark, sf0001):
+    rows = {r.player_id: r for r in model.embed_new_players(spark, sf0001).collect()}
+    sql = """SELECT player_id, min(loaded_at) >= TIMESTAMPTZ '2022-07-01 00:00:00+00' FROM fact_play
+             WHERE player_id IS NOT NULL GROUP BY player_id"""
+    assert {p: r.is_new for p, r in rows.items()} == dict(duck_rows(sf0001, sql)[1])
+    assert all(len(r.embedding) == 50 and all(map(math.isfinite, r.embedding)) for r in rows.values())
+    # A later cutoff only trains more players first; an earlier table without new ones has none.
+    everybody = model.embed_new_players(spark, sf0001, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)).collect()
+    trained = {r.player_id: r.embedding for r in model.embed_players(spark, sf0001).collect()}
+    assert {r.player_id: r.embedding for r in everybody} == trained and not any(r.is_new for r in everybody)
