@@ -77,12 +77,9 @@ def library_encoder(path: str):
                 continue
             parts = []
             for piece in (text.lower(),) if word.isalpha() else cut(text):
-                coded = known.get(piece)
-                if coded is None:
-                    coded = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
-                    if len(piece) <= LONGEST:
-                        known[piece] = coded
-                parts.append(coded)
+                if piece not in known:
+                    known[piece] = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
+                parts.append(known[piece] if len(piece) <= LONGEST else known.pop(piece))
             yield b"".join(parts)
 
     return remembering(encode, KNOWN_WORDS), tokenizer.get_vocab_size()
