@@ -93,8 +93,9 @@ def remove_repeated_lines(docs: DataFrame, keep_emptied: bool = True) -> DataFra
     rows = docs.select(F.struct("*").alias("doc"), document_order().alias("place"),
                        F.xxhash64("text").alias("text_hash"))
     joined = rows.join(repeated_lines(docs), ["place", "text_hash"], "left")
-    text = F.when(F.col("starts").isNull(), F.col("doc.text")).otherwise(
-        _remove(F.col("doc.text"), F.col("starts")))
+    # Only texts with something to remove are sent to Python.
+    repeated = F.col("starts").isNotNull()
+    text = F.when(repeated, _remove(F.when(repeated, F.col("doc.text")), F.col("starts"))).otherwise(F.col("doc.text"))
     cut = joined.select(F.col("doc").withField("text", text).alias("doc"),
                         F.col("starts").isNotNull().alias("changed"))
     if not keep_emptied:

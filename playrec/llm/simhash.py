@@ -35,6 +35,7 @@ from playrec.llm.components import connected_components
 
 # A group of more fingerprints is cut again; pairs of nodes are compared so many at a time.
 MAX_GROUP = 20_000
+TASK_ROWS = 500_000
 MAX_PAIRS = 1_000_000
 LEVEL_BITS = 8
 
@@ -175,7 +176,9 @@ def fingerprint_links(distinct: DataFrame, distance: int) -> DataFrame:
         dealt = (grouped.join(large, "group", "left")
                  .withColumn("group", F.explode(F.when(F.col("count").isNull(), F.array("group"))
                                                 .otherwise(F.col("cut")))).select("group", "bits"))
-    return dealt.repartition("group").mapInArrow(_link_groups(distance), "a bigint, b bigint")
+    # A task holds its partition, so their number follows that of the fingerprints.
+    tasks = max(distinct.sparkSession.sparkContext.defaultParallelism, distinct.count() * n // TASK_ROWS + 1)
+    return dealt.repartition(tasks, "group").mapInArrow(_link_groups(distance), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:

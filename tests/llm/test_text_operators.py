@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playrec.llm import (bpe, chunk_dedup, elias_fano, line_dedup, quality, simhash, token_files,
@@ -142,7 +143,7 @@ def test_repetitive_passages_are_found_in_other_surroundings(spark, phrase):
 
 def test_long_repetitions_take_few_rows(spark):
     rows = docs(spark, [(1, "and " * 5000), (2, "x " + "and " * 5000)])
-    assert chunk_dedup.text_chunks(rows).count() < 20
+    assert chunk_dedup.text_pieces(rows).count() < 20
     found = {r.doc_id: r for r in chunk_dedup.repeated_passages(rows).collect()}
     assert set(found) == {1, 2} and all(r.stop - r.start > 19_900 and r.n_chunks > 1000 for r in found.values())
 
@@ -157,6 +158,35 @@ def test_rows_that_share_an_id_each_have_their_passages(spark):
     assert {r.first_doc_id for r in repeated} == {1}
 
 
+def test_passages_stand_earlier_as_a_whole(spark):
+    # Three passages of different documents, put together in one: each is found, not their sum.
+    parts = [prose(i, 60) for i in (1, 2, 3)]
+    rows = [(i, f"{prose(10 + i, 20)} {part} {prose(20 + i, 20)}") for i, part in enumerate(parts)]
+    rows += [(9, " ".join(parts)), (10, " ".join(parts[::-1]))]
+    texts = {i: text.encode() for i, text in rows}
+    found = chunk_dedup.repeated_passages(docs(spark, rows)).collect()
+    assert sorted(r.doc_id for r in found) == [9] * 3 + [10] * 3
+    for r in found:
+        passage = texts[r.doc_id][r.start:r.stop]
+        assert any(passage in text for i, text in texts.items() if i < r.doc_id)
+
+
+def test_repeated_passages_are_removed(spark):
+    passage = prose(1, 60)
+    rows = [(1, f"{prose(2, 20)} {passage} {prose(3, 20)}"), (2, passage), (3, f"{prose(4, 20)} {passage} {prose(5, 20)}"),
+            (3, f"{prose(4, 20)} {passage} {prose(5, 20)}"), (4, None), (5, ""), (None, prose(6, 30))]
+    given = docs(spark, rows).withColumn("spans", F.lit("own column"))
+    left = chunk_dedup.remove_repeated_passages(given)
+    assert left.columns == given.columns
+    texts = {}
+    for r in left.collect():
+        texts.setdefault(r.doc_id, []).append(r.text)
+    assert [texts[i] for i in (1, 4, 5, None)] == [[rows[0][1]], [None], [""], [rows[-1][1]]]
+    assert len(texts[2][0]) < 80 and len(texts[3]) == 2 and texts[3][0] == texts[3][1]
+    assert texts[3][0].startswith(prose(4, 20)) and texts[3][0].endswith(prose(5, 20))
+    assert len(texts[3][0]) < len(rows[2][1]) - len(passage) + 80
+
+
 def test_cut_passages_keeps_characters_whole():
     assert chunk_dedup.cut_passages("aéb", [(0, 2)]) == "éb"
     assert chunk_dedup.cut_passages("abcdef", [(1, 2), (3, 5)]) == "acf"
