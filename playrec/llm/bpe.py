@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from tokenizers import Tokenizer
 
 from playrec.llm.common import slices
-from playrec.llm.word_pieces import REMEMBERED, SPECIAL, PieceCutter, remembering, tokenizer_file
+from playrec.llm.word_pieces import LONGEST, REMEMBERED, SPECIAL, PieceCutter, remembering, tokenizer_file
 
 
 class PairMerger:
@@ -142,14 +142,18 @@ def encoder(path: str) -> Callable[[list], list[bytes]]:
         return [piece for part in at_special.split(word)
                 for piece in ([part] if part in special else cut(part))]
 
-    def encode(words: list[bytes]) -> Iterator[bytes]:
+    def encode(words: list[bytes]) -> list[bytes]:
         if len(known) > REMEMBERED:
             known.clear()
             known.update(special)
         cuts = [pieces(word.decode()) for word in words]
         new = list(dict.fromkeys(p for c in cuts for p in c if p not in known))
         known.update(zip(new, (ids.astype("<u4").tobytes() for ids in merger.merge(new))))
-        return (b"".join(map(known.__getitem__, c)) for c in cuts)
+        coded = [b"".join(map(known.__getitem__, c)) for c in cuts]
+        for piece in new:
+            if len(piece) > LONGEST:
+                del known[piece]
+        return coded
 
     return remembering(encode)
 
