@@ -5,7 +5,7 @@
    cells do not depend on how the rows are partitioned.
 2. Each query probes its nearest cells: as many as find the share ``RECALL`` of the true
    neighbours of a sample of queries, which the exact search gives; at least the share
-   ``probe_share`` of all cells, and enough to hold k vectors.
+   ``probe_share`` of all cells (none by default), and enough to hold k vectors.
 3. A query meets only the corpus vectors of its probed cells, in block pairs as
    in the exact search. Cells, and the queries that probe them, are split into
    blocks of bounded size, so a cell holding a third of all vectors (or probed by
@@ -165,10 +165,13 @@ def _splits(counts: dict[int, int], block_rows: int) -> dict[int, int]:
     return {cell: max(1, math.ceil(n / block_rows)) for cell, n in counts.items()}
 
 
-def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, probe_share: float = 0.5,
+def knn_ivf(queries: DataFrame, corpus: DataFrame, k: int = 10, probe_share: float = 0.0,
             n_cells: int | None = None, seed: int = 1,
             block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, dict]:
-    """Approximate top-k: (player_id, rank, neighbor_id, distance), and the settings used."""
+    """Approximate top-k: (player_id, rank, neighbor_id, distance), and the settings used.
+
+    Values beyond ``OUTLIER`` times the largest starting value count as that much where cells
+    are fitted; the distances returned are exact all the same."""
     spark = queries.sparkSession
     run = work_path(spark, "approximate", uuid.uuid4().hex)
     n_corpus = corpus.count()
