@@ -1,5 +1,6 @@
 """Text operators on small made-up documents, against plain versions of the same rules."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -45,6 +46,21 @@ def test_encoders_agree_with_the_library():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(ODD_TEXTS)] == expected
 
 
+@pytest.mark.parametrize("encoder", [bpe.encoder, lambda path: token_files.library_encoder(path)[0]])
+def test_encoders_do_not_remember_texts_without_spaces(encoder):
+    encode, library = encoder(vocabulary()), Tokenizer.from_file(vocabulary())
+    texts = [prose(seed, 4000).replace(" ", "") for seed in range(20)]
+    encode(texts[:1])
+    tracemalloc.start()
+    for text in texts:
+        coded = encode([text])
+    del coded
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 200_000
+    assert np.frombuffer(encode(texts[:1])[0], "<u4").tolist() == library.encode(texts[0], add_special_tokens=False).ids
+
+
 def test_encode_and_decode_keep_other_columns(spark):
     library = Tokenizer.from_file(vocabulary())
     coded = bpe.decode_texts(bpe.encode_texts(docs(spark, list(enumerate(ODD_TEXTS)))))
