@@ -43,3 +43,11 @@ def test_neighbour_search_has_no_cross_join(spark):
     plan = _plan(knn_exact(vectors, vectors, 5, block_rows=8))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "FlatMapCoGroupsInPandas" in plan
+
+
+def test_approximate_search_copies_no_vector_for_each_probed_cell(spark):
+    from playrec.operators.approximate import knn_ivf
+    from tests import builders
+    vectors = builders.vectors(spark, [(i, [float(i), 0.0]) for i in range(40)])
+    plan = _plan(knn_ivf(vectors, vectors, 5)[0])
+    assert "FlatMapCoGroupsInPandas" in plan and "Join" not in plan

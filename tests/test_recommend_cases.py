@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from playrec.operators import recommend as rec
+from playrec.operators import neighbors
 from playrec.operators.approximate import knn_ivf
 from playrec.operators.neighbors import _shortlist, knn_exact, local_top_k
 from tests import builders
@@ -162,6 +163,25 @@ def test_outlier_vectors_widen_only_their_own_pairs():
         np.testing.assert_allclose(distance[q == i], true[best], rtol=1e-9)
 
 
+def test_few_pairs_need_double_precision(monkeypatch):
+    compared = []
+
+    def counted(q, q_sq, c, c_sq, k):
+        compared.append(len(q) * len(c))
+        return _shortlist(q, q_sq, c, c_sq, k)
+
+    monkeypatch.setattr(neighbors, "_shortlist", counted)
+    rng = np.random.default_rng(8)
+    # Far from zero, where products say little about distances.
+    corpus = (1000 + rng.normal(size=(9000, 50))).astype(np.float32)
+    ids = rng.permutation(9000)
+    q, c, _, _ = local_top_k(ids[:600], corpus[:600], ids, corpus, 10)
+    assert sum(compared) < 0.05 * 600 * 9000
+    for i in range(0, 600, 50):
+        true = ((corpus[i].astype(np.float64) - corpus) ** 2).sum(axis=1)
+        assert c[q == i].tolist() == np.lexsort((ids, true))[:10].tolist()
+
+
 def test_unknown_search(case):
     vectors, lists = case
     with pytest.raises(ValueError):
