@@ -22,7 +22,7 @@ from __future__ import annotations
 import functools
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ from tokenizers import Tokenizer
 
 from playrec.llm import elias_fano
 from playrec.llm.common import new_folder, slices, written
-from playrec.llm.word_pieces import LONGEST, SPECIAL, PieceCutter, remembering, tokenizer_file
+from playrec.llm.word_pieces import LONGEST, SPECIAL, PieceCutter, tokenizer_file
 
 MAGIC = b"TOKS0001"
 KNOWN_WORDS = 500_000
@@ -59,30 +59,53 @@ def _open(path: str, write: bool = False):
     return store.open_input_file(place)
 
 
+class Remembered(dict):
+    """What ``find`` gives for each key, asked once for short ones. It starts afresh when it
+    holds too many."""
+
+    def __init__(self, find: Callable):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key):
+        found = self.find(key)
+        if len(key) <= LONGEST:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[key] = found
+        return found
+
+
 @functools.cache
-def library_encoder(path: str):
-    """Texts to ids with the tokenizers library, asked once for each piece of a word. A
-    worker keeps what it knows from one task to the next."""
+def library_encoder(path: str) -> tuple[Callable[[list], list[bytes]], int]:
+    """A function from texts to the ids of each as little-endian 32-bit integers, which asks the
+    tokenizers library once for each piece of a word, and the size of the vocabulary. A worker
+    keeps what it knows from one task to the next."""
     tokenizer = Tokenizer.from_file(path)
-    cut, model, known = PieceCutter(tokenizer), tokenizer.model, {}
-
-    def encode(words: list[bytes]) -> Iterator[bytes]:
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in words:
-            text = word.decode()
-            if SPECIAL in text:
-                ids = tokenizer.encode(text, add_special_tokens=False).ids
-                yield np.array(ids, "<u4").tobytes()
-                continue
-            parts = []
-            for piece in (text.lower(),) if word.isalpha() else cut(text):
-                if piece not in known:
-                    known[piece] = np.array([t.id for t in model.tokenize(piece)], "<u4").tobytes()
-                parts.append(known[piece] if len(piece) <= LONGEST else known.pop(piece))
-            yield b"".join(parts)
-
-    return remembering(encode, KNOWN_WORDS), tokenizer.get_vocab_size()
+    cut, model = PieceCutter(tokenizer), tokenizer.model
+
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    pieces = Remembered(lambda piece: packed([t.id for t in model.tokenize(piece)]))
+
+    def encode_word(word: bytes) -> bytes:
+        # Most words are Latin letters, perhaps with one mark or digit after them.
+        if word.isalpha():
+            return pieces[word.decode().lower()]
+        text = word.decode()
+        if word[:-1].isalpha() and 0x21 <= word[-1] <= 0x7E:
+            return pieces[text[:-1].lower()] + pieces[text[-1]]
+        if SPECIAL in text:
+            return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join([pieces[piece] for piece in cut(text)])
+
+    words = Remembered(encode_word)
+
+    def encode(texts: list[str | None]) -> list[bytes]:
+        return [b"".join(map(words.__getitem__, (text or "").encode().split())) for text in texts]
+
+    return encode, tokenizer.get_vocab_size()
 
 
 def _write_files(folder: str, vocabulary: str, end_id: int):

@@ -61,6 +61,19 @@ def test_encoders_do_not_remember_texts_without_spaces(encoder):
     assert np.frombuffer(encode(texts[:1])[0], "<u4").tolist() == library.encode(texts[0], add_special_tokens=False).ids
 
 
+def test_words_are_looked_up_once_and_forgotten_when_too_many(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 3)
+    asked = []
+    known = token_files.Remembered(lambda key: asked.append(key) or key.upper())
+    assert [known[key] for key in "abacbdaa"] == list("ABACBDAA")
+    assert asked == list("abcda") and len(known) <= 3
+    endings = ["end.", "End,", "end7", "end'", "it's", "x<|", "end\x7f", "end\x01", "é.", "a..", "<|endoftext|>."]
+    library = Tokenizer.from_file(vocabulary())
+    encode = token_files.library_encoder.__wrapped__(vocabulary())[0]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(endings)] == [
+        library.encode(text, add_special_tokens=False).ids for text in endings]
+
+
 def test_encode_and_decode_keep_other_columns(spark):
     library = Tokenizer.from_file(vocabulary())
     coded = bpe.decode_texts(bpe.encode_texts(docs(spark, list(enumerate(ODD_TEXTS)))))
