@@ -3,8 +3,9 @@
 Each task counts all words, pairs and triples of its texts in a HAT-trie: a shallow trie over
 word ids whose leaves are hash tables. A table that grows too large bursts into one table for
 each branch of its phrases' next word. When all tables together grow too large, the largest
-subtrees are written out as sorted runs. Runs are dealt by the beginning of their phrases to
-partitions, and each partition merges its runs into whole counts. Phrases below the least
+subtrees are set aside. What was set aside is written out as sorted runs once it is much, so
+that runs stay long however many partitions there are. Runs are dealt by the beginning of their
+phrases to partitions, and each partition merges its runs into whole counts. Phrases below the least
 count end there; only the others become rows that are joined and ranked.
 
 A text is lower-cased (A-Z) and cut at punctuation and line ends into pieces, and these at
@@ -36,9 +37,11 @@ WORD_BITS = 21
 FAN = 16
 # Bytes of text that are counted at a time.
 SLICE = 1 << 20
-# Phrases in a leaf before it bursts, and in all of a task's tries before subtrees are written.
+# Phrases in a leaf before it bursts, in all of a task's tries before subtrees are set aside, and
+# aside before they are written.
 MAX_LEAF = 1 << 17
-MAX_HELD = 1 << 20
+MAX_HELD = 1 << 19
+MAX_ASIDE = 1 << 20
 # Words that a language's ids are given to before they start anew, and bytes of these words.
 MAX_WORDS = 1 << 20
 MAX_WORD_BYTES = 64 << 20
@@ -54,6 +57,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _listed(words: pa.Array) -> list[bytes]:
+    # Many times faster than to_pylist, which makes an Arrow scalar of each word.
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def word_at(phrases: np.ndarray, place: int) -> np.ndarray:
     """The id of the first, second or third word (``place`` 0 to 2) of each phrase."""
     return (phrases >> np.uint64(WORD_BITS * (2 - place))) & np.uint64((1 << WORD_BITS) - 1)
@@ -131,9 +139,15 @@ class LanguageCounts:
 
     def __init__(self, lang: str, n_parts: int):
         self.lang, self.n_parts = lang, n_parts
+        self.start()
+
+    def start(self) -> None:
         self.ids: dict[bytes, int] = {}
         self.id_bytes = 0
+        # The words by their ids, and their hashes; id 0 is no word.
+        self.words, self.hashes = [pa.array([b""], pa.large_binary())], [np.zeros(1, np.uint64)]
         self.trie = Trie()
+        self.aside, self.n_aside = [], 0
 
     def add(self, texts: pa.Array) -> Iterator[tuple]:
         """Count the phrases of ``texts``; yields runs where the ids have to start anew."""
@@ -154,10 +168,14 @@ class LanguageCounts:
             # Phrases that begin in this stretch may end in the next two words.
             coded, pieces = words.slice(at, MAX_WORDS + 2).dictionary_encode(), piece[at:at + MAX_WORDS + 2]
             if len(self.ids) > MAX_WORDS // 2 or self.id_bytes > MAX_WORD_BYTES:
-                yield from self.spill(everything=True)
-            known = self.ids
-            ids = np.array([known.setdefault(w, len(known) + 1) for w in coded.dictionary.to_pylist()], np.uint64)
-            self.id_bytes += coded.dictionary.nbytes
+                yield from self.finish()
+            known, n_known = self.ids, len(self.ids)
+            ids = np.array([known.setdefault(w, len(known) + 1) for w in _listed(coded.dictionary)], np.uint64)
+            if len(known) > n_known:
+                new = coded.dictionary.filter(pa.array(ids > n_known))
+                self.words.append(new)
+                self.hashes.append(np.array([xxhash.xxh3_64_intdigest(w) for w in _listed(new)], np.uint64))
+                self.id_bytes += 2 * new.nbytes  # the dict holds them as well
             one = ids[coded.indices.to_numpy()] << np.uint64(2 * WORD_BITS)
             two = one[:-1] | one[1:] >> np.uint64(WORD_BITS)
             three = two[:-1] | one[2:] >> np.uint64(2 * WORD_BITS)
@@ -165,22 +183,33 @@ class LanguageCounts:
                      three[pieces[:-2] == pieces[2:]]]
             self.trie.add(*np.unique(np.concatenate(found), return_counts=True))
 
-    def spill(self, everything: bool = False) -> Iterator[tuple[int, str, int, bytes, bytes]]:
-        """Write the largest subtree, or all, as one run for each partition of phrase beginnings:
-        the words and, sorted, the phrases by the places of their words, with counts."""
-        phrases, counts = self.trie.items() if everything else self.trie.take_largest()
-        words = [b"", *self.ids]
-        if everything:
-            self.trie, self.ids, self.id_bytes = Trie(), {}, 0
+    def set_aside(self) -> None:
+        """Take the largest subtree out of the trie."""
+        self.aside.append(self.trie.take_largest())
+        self.n_aside += len(self.aside[-1][0])
+
+    def finish(self) -> Iterator[tuple]:
+        """Write all phrases and start anew, ids included."""
+        self.aside.append(self.trie.items())
+        self.trie = Trie()
+        yield from self.write()
+        self.start()
+
+    def write(self) -> Iterator[tuple[int, str, int, bytes, bytes]]:
+        """Write what was set aside, as one run for each partition of phrase beginnings: the
+        words and, sorted, the phrases by the places of their words, with counts."""
+        phrases, counts = map(np.concatenate, zip(*self.aside))
+        self.aside, self.n_aside = [], 0
         if not len(phrases):
             return
         order = np.argsort(phrases)
         phrases, counts = phrases[order], counts[order]
+        opens = np.flatnonzero(np.diff(phrases, prepend=np.uint64(0)))
+        phrases, counts = phrases[opens], np.add.reduceat(counts, opens)
         places = np.stack([word_at(phrases, i).astype(np.int32) for i in range(3)])
-        del phrases, order
-        hashes = np.zeros(len(words), np.uint64)
-        used = np.flatnonzero(np.bincount(places.ravel()))
-        hashes[used] = [xxhash.xxh3_64_intdigest(words[i]) for i in used.tolist()]
+        del phrases, order, opens
+        self.words, self.hashes = [pa.concat_arrays(self.words)], [np.concatenate(self.hashes)]
+        words, hashes = self.words[0], self.hashes[0]
         # The third word counts with a few bits, so that a very common pair is spread as well.
         part = hashes[places[2]] & np.uint64(63)
         for place in places[1::-1]:
@@ -192,7 +221,7 @@ class LanguageCounts:
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             chosen = order[a:b]
             own, place = np.unique(places[:, chosen], return_inverse=True)
-            listed = b" ".join([words[i] for i in own.tolist()])
+            listed = b" ".join(_listed(words.take(pa.array(own))))
             numbers = np.concatenate([place.reshape(3, -1), [counts[chosen]]]).astype("<u4")
             if own[0]:
                 numbers[:3] += 1  # place 0 stands for no word in every run
@@ -219,24 +248,36 @@ def _count_phrases(n_parts: int):
                 counts = held.setdefault(lang, LanguageCounts(lang, n_parts))
                 yield from rows(counts.add(batch.column("text").filter(pa.array(numbers == i))))
             while sum(c.trie.n for c in held.values()) > MAX_HELD:
-                yield from rows(max(held.values(), key=lambda c: c.trie.n).spill())
+                max(held.values(), key=lambda c: c.trie.n).set_aside()
+                if sum(c.n_aside for c in held.values()) > MAX_ASIDE:
+                    yield from rows(max(held.values(), key=lambda c: c.n_aside).write())
         for counts in held.values():
-            yield from rows(counts.spill(everything=True))
+            yield from rows(counts.finish())
 
     return count
 
 
+def _split(listed: bytes) -> pa.Array:
+    """Words that single spaces part."""
+    data = np.frombuffer(listed, np.uint8)
+    gap = data == 32
+    ends = np.flatnonzero(gap)
+    offsets = np.concatenate([[0], ends - np.arange(len(ends)), [len(data) - len(ends)]])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) + 1, [
+        None, pa.py_buffer(offsets), pa.py_buffer(data[~gap])])
+
+
 def merge_runs(runs: list[tuple[int, bytes, bytes]]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of all runs, the distinct phrases as three rows of places in them, and the sum
     of each phrase's counts."""
     codec, listed, numbers, before = pa.Codec("zstd", 1), [], [], 0
     for n, words, phrases in runs:
-        words = codec.decompress(words[8:], int.from_bytes(words[:8], "little"), asbytes=True).split(b" ")
+        words = _split(codec.decompress(words[8:], int.from_bytes(words[:8], "little"), asbytes=True))
         planes = np.frombuffer(codec.decompress(phrases, 16 * n, asbytes=True), np.uint8)
         part = planes.reshape(4, 4, n).transpose(0, 2, 1).copy().view("<u4").reshape(4, n).astype(np.int64)
         part[:3] += before
         before += len(words)
-        listed.append(pa.array(words, pa.large_binary()))
+        listed.append(words)
         numbers.append(part)
     coded = pa.concat_arrays(listed).dictionary_encode()
     numbers = np.concatenate(numbers, axis=1)
@@ -255,7 +296,7 @@ def _merge_partition(min_count: int):
         none = words.index(b"").as_py()  # the place of no word
         single = places[1] == none
         often = np.flatnonzero(counts >= min_count)
-        listed = words.to_pylist()
+        listed = _listed(words)
         phrases = [b" ".join([listed[i] for i in p if i != none]) for p in places[:, often].T.tolist()]
         # The count of all words goes along as that of the phrase of no words.
         return pa.RecordBatch.from_pydict({

@@ -76,7 +76,7 @@ def test_collocations_match_plain_counting(spark, phrase_rows, small, monkeypatc
     rows = [(str(lang) if lang else None, text) for lang, text in phrase_rows]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "lang string, text string, phrase string")
     if small:  # bursts, spilled subtrees and new ids, in this process
-        for name, value in (("MAX_LEAF", 20), ("MAX_HELD", 100), ("MAX_WORDS", 64)):
+        for name, value in (("MAX_LEAF", 20), ("MAX_HELD", 100), ("MAX_ASIDE", 1), ("MAX_WORDS", 64)):
             monkeypatch.setattr(collocations, name, value)
         batch = pa.RecordBatch.from_pydict({"lang": [r[0] or "und" for r in rows], "text": [r[1] or "" for r in rows]})
         runs = pa.Table.from_batches(list(collocations._count_phrases(5)(iter([batch])))).sort_by(
@@ -89,6 +89,19 @@ def test_collocations_match_plain_counting(spark, phrase_rows, small, monkeypatc
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 3, 15)
 
 
+def test_runs_stay_long_with_many_partitions():
+    """Phrases that leave the tries are gathered before they are dealt to partitions."""
+    random = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(30_000)]
+    texts = [" ".join(random.choice(words, 50_000)) for _ in range(16)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    n_parts, held = 50, collocations.MAX_HELD
+    runs = pa.Table.from_batches(list(collocations._count_phrases(n_parts)(iter([batch]))))
+    phrases = sum(runs["n"].to_pylist())
+    assert phrases > 2 * held
+    assert len(runs) <= n_parts * (1 + phrases // held)
+
+
 def test_no_documents_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
