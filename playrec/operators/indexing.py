@@ -13,8 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per id range; one range is numbered inside one task.
-RANGE_ROWS = 2_000_000
+# Rows per id range; one range is sorted and numbered inside one task, in its memory.
+RANGE_ROWS = 250_000
 
 
 def _range_ids(df: DataFrame, key: str, n_ranges: int) -> DataFrame:

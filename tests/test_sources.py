@@ -88,3 +88,14 @@ def test_positions_are_dense_and_ordered(spark, range_rows):
                  for r in index_by(keys, range_rows=range_rows).collect())
     assert [p for p, _ in got] == list(range(11))
     assert [k for _, k in got] == sorted([7, 1, 99, 3, 1000, 42, 5, 6, 8, 2, 11])
+
+
+def test_many_rows_are_numbered_in_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = index_by(spark.range(0, 600_000).withColumnRenamed("id", "player_id"))
+        tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        last = rows.agg(F.max("position"), F.countDistinct("position")).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and tuple(last) == (599_999, 600_000)
