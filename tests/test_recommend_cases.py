@@ -208,3 +208,10 @@ def test_holdout_hit_rate(spark):
     # player 3 plays nothing new; player 4 had no recommendation.
     assert (row["recommended_players"], row["evaluated_players"], row["hits"]) == (3, 2, 1)
     assert row["hit_rate"] == 0.5
+
+
+def test_rare_flags_are_found_wherever_they_are():
+    from playrec.operators.neighbors import _few_true
+    for shape, share in (((7, 13), 0.1), ((16, 64), 0.01), ((3, 1), 1.0), ((5, 8), 0.0)):
+        flags = np.random.default_rng(3).random(shape) < share
+        assert _few_true(flags).tolist() == np.flatnonzero(flags).tolist()
