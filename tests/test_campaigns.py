@@ -6,12 +6,15 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playrec.operators import campaigns as ops
 from playrec.operators import extract as ext
+from playrec.operators import recommend as rec
 from playrec.operators.model import exact_median
 from playrec.operators.segments import segment_players
 from playrec.plans import campaigns, extract, model, pipeline
+from playrec.plans.upsert import DEFAULT_CUTOFF, instant
 from playrec.sources.warehouse import Warehouse
 from playrec.workspace import saved_path
 from tests import builders
@@ -99,6 +102,15 @@ def test_no_added_game_was_played(spark, sf0001):
     assert rows and not [r for r in rows if r.change == "added" and r.played]
 
 
+def test_changes_are_those_between_two_searches(spark, sf0001):
+    w = Warehouse(spark, sf0001)
+    lists_of = lambda plays: ext.player_game_lists(plays, w.dim_game, w.dim_provider)
+    earlier, later = (rec.recommend_games(w.player_vectors, lists_of(plays)) for plays in (
+        w.fact_play.where(F.col("loaded_at") < instant(DEFAULT_CUTOFF)), w.fact_play))
+    want = ops.recommendation_changes(earlier, later, w.fact_play).collect()
+    assert want and sorted(want) == sorted(campaigns.recommendation_changes(spark, sf0001).collect())
+
+
 # -- saved results
 
 def test_replayed_plays_are_kept_once_and_quarantined(spark, sf001):

@@ -215,3 +215,13 @@ def test_rare_flags_are_found_wherever_they_are():
     for shape, share in (((7, 13), 0.1), ((16, 64), 0.01), ((3, 1), 1.0), ((5, 8), 0.0)):
         flags = np.random.default_rng(3).random(shape) < share
         assert _few_true(flags).tolist() == np.flatnonzero(flags).tolist()
+
+
+def test_nearest_of_two_parts_are_those_of_the_whole(spark):
+    from playrec.operators.neighbors import knn_exact, merge_nearest
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in rng.integers(0, 3, 3)]) for i in range(60)]
+    players = spark.createDataFrame(rows, "player_id bigint, embedding array<float>")
+    parts = [knn_exact(players, players.where(part), 5) for part in ("player_id % 7 < 2", "player_id % 7 >= 2")]
+    found = lambda df: sorted(map(tuple, df.select("player_id", "rank", "neighbor_id", "distance").collect()))
+    assert found(merge_nearest(*parts, 5)) == found(knn_exact(players, players, 5))
