@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playrec.workspace import written
 
@@ -43,7 +44,17 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
-def _round(centers: np.ndarray, before: np.ndarray | None, limit: float, scale: float):
+def _as_bytes(precision: str):
+    """Each vector as the bytes of its values, which every round reads faster than arrays."""
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                rows = _matrix(pdf["embedding"]).astype(precision)
+                yield pd.DataFrame({"vector": [row.tobytes() for row in rows]})
+    return run
+
+
+def _round(centers: np.ndarray, before: np.ndarray | None, limit: float, scale: float, precision: str):
     """For each centre, a task's number of nearest vectors, their sum, how many of them were
     nearest to another of the centres ``before``, and the farthest one."""
     def run(batches):
@@ -53,7 +64,7 @@ def _round(centers: np.ndarray, before: np.ndarray | None, limit: float, scale:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = _matrix(pdf["embedding"])
+            x = np.frombuffer(b"".join(pdf["vector"]), precision).reshape(len(pdf), dim).astype(np.float64)
             own, distance = _nearest(x, centers)
             counts += np.bincount(own, minlength=k)
             if before is not None:
@@ -95,9 +106,11 @@ def segment_players(vectors: DataFrame, k: int = 10, seed: int = 1,
     centers, before, n = _matrix(start["embedding"]), None, vectors.count()
     limit = OUTLIER * (np.abs(centers).max() or 1.0)
     scale = 2.0 ** (62 - math.ceil(math.log2(n + 1))) / limit
+    precision = "f8" if vectors.schema["embedding"].dataType.elementType == T.DoubleType() else "f4"
+    packed = written(vectors.select("embedding").mapInPandas(_as_bytes(precision), "vector binary"), "segment-bytes")
     while True:
-        parts = vectors.mapInPandas(
-            _round(centers, before, limit, scale),
+        parts = packed.mapInPandas(
+            _round(centers, before, limit, scale, precision),
             "segment bigint, n bigint, changed bigint, sums array<bigint>, apart double, far array<double>").toPandas()
         counts = np.bincount(parts["segment"], parts["n"], len(centers))
         if before is not None and parts["changed"].sum() <= unsettled * n and filled:

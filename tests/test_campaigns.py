@@ -5,12 +5,14 @@ import math
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from playrec.operators import campaigns as ops
 from playrec.operators import extract as ext
 from playrec.operators import recommend as rec
+from playrec.operators import segments
 from playrec.operators.model import exact_median
 from playrec.operators.segments import segment_players
 from playrec.plans import campaigns, extract, model, pipeline
@@ -78,6 +80,16 @@ def test_fewer_vectors_than_segments(spark):
     assert segment_players(builders.vectors(spark, []), 4).count() == 0
 
 
+def test_rounds_read_vectors_in_the_precision_given(spark):
+    near, far = 1.0, 1.0 + 2.0 ** -40
+    frames = {"f4": np.float32([[near, 2.0]]), "f8": np.float64([[far, 2.0]])}
+    for precision, rows in frames.items():
+        kept = next(segments._as_bytes(precision)([pd.DataFrame({"embedding": list(rows)})]))
+        assert np.array_equal(np.frombuffer(kept["vector"][0], precision), rows[0])
+    vectors = spark.createDataFrame([(1, [near]), (2, [far])], "player_id bigint, embedding array<double>")
+    assert len({r.segment for r in segment_players(vectors, 2).collect()}) == 2
+
+
 # -- recommendations for everybody
 
 def test_every_registered_player_gets_games(spark):
